@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import revenue
+from bazaar.operators import customers, revenue
 from bazaar.sources.feeds import read_feeds
 
 
@@ -46,3 +46,49 @@ def order_status_funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def delivery_performance_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
     return revenue.delivery_performance_by_month(f["order_headers"], f["customers"])
+
+
+def customer_month_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.customer_month_counts(f["order_headers"], f["customers"])
+
+
+def retention_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.retention_rate(f["order_headers"], f["customers"])
+
+
+def retention_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.retention_summary(f["order_headers"], f["customers"])
+
+
+def retention_by_person(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.retention_by_person(f["order_headers"], f["customers"])
+
+
+def cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.cohort_retention(f["order_headers"], f["customers"])
+
+
+def customer_lifetime_value(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.customer_lifetime_value(
+        f["order_payments"], f["order_headers"], f["customers"])
+
+
+def churn_flags_at_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.churn_flags_at_date(f["order_headers"], f["customers"])
+
+
+def customer_rfm_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.customer_rfm_scores(f["order_payments"], f["order_headers"], f["customers"])
+
+
+def repeat_purchase_intervals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.repeat_purchase_intervals(f["order_headers"], f["customers"])
