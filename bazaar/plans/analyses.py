@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import customers, revenue
+from bazaar.operators import customers, dimensions, facts, revenue
 from bazaar.sources.feeds import read_feeds
 
 
@@ -92,3 +92,56 @@ def customer_rfm_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def repeat_purchase_intervals(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
     return customers.repeat_purchase_intervals(f["order_headers"], f["customers"])
+
+
+def dim_customer(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return dimensions.dim_customer(read_feeds(spark, feeds_dir)["customers"])
+
+
+def dim_seller(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return dimensions.dim_seller(read_feeds(spark, feeds_dir)["sellers"])
+
+
+def dim_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return dimensions.dim_category(read_feeds(spark, feeds_dir)["category_translation"])
+
+
+def dim_payment_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return dimensions.dim_payment_type(read_feeds(spark, feeds_dir)["order_payments"])
+
+
+def dim_review_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return dimensions.dim_review_score(read_feeds(spark, feeds_dir)["order_reviews"])
+
+
+def dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return dimensions.dim_date(f["order_headers"], f["order_items"], f["order_reviews"])
+
+
+def dim_product(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return dimensions.dim_product(f["products"], dimensions.dim_category(f["category_translation"]))
+
+
+def fact_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return facts.fact_orders(f["order_headers"], dimensions.dim_customer(f["customers"]))
+
+
+def fact_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    product = dimensions.dim_product(
+        f["products"], dimensions.dim_category(f["category_translation"]))
+    return facts.fact_order_items(f["order_items"], product, dimensions.dim_seller(f["sellers"]))
+
+
+def fact_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return facts.fact_payments(
+        f["order_payments"], dimensions.dim_payment_type(f["order_payments"]))
+
+
+def fact_reviews(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return facts.fact_reviews(f["order_reviews"], dimensions.dim_review_score(f["order_reviews"]))
