@@ -53,3 +53,36 @@ def ntile_of(position: Column, total: Column, tiles: int) -> Column:
     big_rows = big_groups * (small + 1)
     return F.when(position <= big_rows, F.ceil(position / (small + 1))) \
         .otherwise(big_groups + F.ceil((position - big_rows) / small)).cast("int")
+
+
+def rank_by(df: DataFrame, value: str, tie: str, name: str, descending: bool = True) -> DataFrame:
+    """SQL ``rank()`` by ``value``: 1 + the number of rows with a strictly better value.
+
+    Positions come from :func:`with_global_position`; rows sharing a value
+    take the smallest position among them, found by a grouped minimum and
+    joined back, so no single window holds a large tie.
+    """
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    positioned = with_global_position(df, [order, F.col(tie).asc()], "_rank_pos")
+    firsts = positioned.groupBy(value).agg(F.min("_rank_pos").alias(name))
+    return positioned.join(firsts, positioned[value].eqNullSafe(firsts[value]), "inner") \
+        .drop(firsts[value]).drop("_rank_pos").withColumn(name, F.col(name).cast("int"))
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order_by: list[Column], k: int,
+                    rank_name: str, spread_by: str, spread: int = 64) -> DataFrame:
+    """Keep the first ``k`` rows of each group by ``order_by``, numbered 1..k.
+
+    Two rounds: rows are first split by a hash of ``spread_by`` into
+    ``spread`` sub-groups and each keeps its own top ``k``; the survivors
+    (at most ``k * spread`` per group) are ranked again per group.  A group
+    holding a large share of rows is thus sorted by many tasks, not one.
+    """
+    sub = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread))
+    staged = df.withColumn("_topk_sub", sub)
+    first = Window.partitionBy(*group, "_topk_sub").orderBy(*order_by)
+    survivors = staged.withColumn("_topk_n", F.row_number().over(first)) \
+        .where(F.col("_topk_n") <= k).drop("_topk_n", "_topk_sub")
+    final = Window.partitionBy(*group).orderBy(*order_by)
+    return survivors.withColumn(rank_name, F.row_number().over(final).cast("int")) \
+        .where(F.col(rank_name) <= k)

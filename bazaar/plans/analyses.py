@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import customers, dimensions, facts, revenue
+from bazaar.operators import customers, dimensions, facts, revenue, sales
 from bazaar.sources.feeds import read_feeds
 
 
@@ -145,3 +145,73 @@ def fact_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def fact_reviews(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
     return facts.fact_reviews(f["order_reviews"], dimensions.dim_review_score(f["order_reviews"]))
+
+
+def top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.top_categories(f["order_items"], f["products"], f["category_translation"])
+
+
+def top_categories_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.top_categories_report(f["order_items"], f["products"], f["category_translation"])
+
+
+def order_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.order_totals(read_feeds(spark, feeds_dir)["order_items"])
+
+
+def seller_revenue_ranking(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.seller_revenue_ranking(read_feeds(spark, feeds_dir)["order_items"])
+
+
+def top_products_per_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.top_products_per_category(f["order_items"], f["products"])
+
+
+def freight_ratio_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.freight_ratio_by_category(f["order_items"], f["products"])
+
+
+def basket_product_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.basket_product_pairs(read_feeds(spark, feeds_dir)["order_items"])
+
+
+def payment_item_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.payment_item_reconciliation(f["order_items"], f["order_payments"])
+
+
+def orders_missing_children(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.orders_missing_children(
+        f["order_headers"], f["order_items"], f["order_payments"], f["order_reviews"])
+
+
+def review_score_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.review_score_by_category(f["order_reviews"], f["order_items"], f["products"])
+
+
+def sales_rollup_by_month_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.sales_rollup_by_month_category(
+        f["order_items"], f["products"], f["order_headers"], f["customers"])
+
+
+def seller_customer_state_flows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.seller_customer_state_flows(
+        f["order_items"], f["sellers"], f["order_headers"], f["customers"])
+
+
+def seller_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.seller_scorecard(
+        f["order_items"], f["order_headers"], f["customers"], f["order_reviews"])
+
+
+def review_response_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.review_response_times(read_feeds(spark, feeds_dir)["order_reviews"])
