@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import customers, dimensions, facts, revenue, sales
+from bazaar.operators import customers, dimensions, facts, identity, quality, revenue, sales
 from bazaar.sources.feeds import read_feeds
 
 
@@ -215,3 +215,35 @@ def seller_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def review_response_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return sales.review_response_times(read_feeds(spark, feeds_dir)["order_reviews"])
+
+
+def check_primary_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.check_primary_key(read_feeds(spark, feeds_dir))
+
+
+def check_foreign_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.check_foreign_key(read_feeds(spark, feeds_dir))
+
+
+def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.check_not_null(read_feeds(spark, feeds_dir))
+
+
+def check_lengths(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.check_lengths(read_feeds(spark, feeds_dir))
+
+
+def check_types(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.check_types(read_feeds(spark, feeds_dir))
+
+
+def profile_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.profile_feeds(read_feeds(spark, feeds_dir))
+
+
+def conflicting_natural_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.conflicting_natural_keys(read_feeds(spark, feeds_dir))
+
+
+def person_identity_components(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return identity.identity_components(read_feeds(spark, feeds_dir)["customers"])
