@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import customers, dimensions, facts, identity, quality, revenue, sales
+from bazaar.operators import (approx, customers, dimensions, facts, identity, quality, revenue,
+                              sales)
 from bazaar.sources.feeds import read_feeds
 
 
@@ -247,3 +248,18 @@ def conflicting_natural_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def person_identity_components(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return identity.identity_components(read_feeds(spark, feeds_dir)["customers"])
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return approx.approx_distinct_customers_by_month(f["order_headers"], f["customers"])
+
+
+def approx_order_value_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return approx.approx_order_value_quantiles(
+        f["order_payments"], f["order_headers"], f["customers"])
+
+
+def approx_top_sellers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_top_sellers(read_feeds(spark, feeds_dir)["order_items"])
