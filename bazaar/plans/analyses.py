@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import (approx, customers, dimensions, facts, identity, quality, revenue,
-                              sales)
+from bazaar.operators import (approx, customers, dimensions, facts, history, identity, models,
+                              quality, revenue, sales)
 from bazaar.sources.feeds import read_feeds
 
 
@@ -263,3 +263,26 @@ def approx_order_value_quantiles(spark: SparkSession, feeds_dir: str) -> DataFra
 
 def approx_top_sellers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return approx.approx_top_sellers(read_feeds(spark, feeds_dir)["order_items"])
+
+
+def review_score_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return models.review_score_model(f["order_reviews"], f["order_headers"], f["customers"],
+                                     f["order_items"], f["order_payments"])
+
+
+def customer_segments_kmeans(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return models.customer_segments(f["order_payments"], f["order_headers"], f["customers"])
+
+
+def churn_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return models.churn_model(f["order_payments"], f["order_headers"], f["customers"],
+                              f["order_reviews"])
+
+
+def scd2_customer_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return history.customer_seller_history(f["customers"], f["sellers"],
+                                           history.load_time(f["order_headers"]))
