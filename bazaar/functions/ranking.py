@@ -6,7 +6,11 @@ choose balanced, order-preserving ranges), each range is counted, the counts
 become starting offsets in a table with one row per range, and each row's
 global position is its range offset plus its ``row_number`` inside the range.
 The sort columns must end in a unique tie-breaker so that ranges can split
-any run of equal leading values.
+any run of equal leading values.  The range-partitioned rows are
+checkpointed to the session's checkpoint folder: range ids are then fixed
+(a recomputation could otherwise sample different boundaries), the input is
+computed once although it is read twice, and lineage stays short when
+positions are chained.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.session import checkpoint_dir
+
 _RANGE = "_rank_range"
 _OFFSET = "_rank_offset"
 _TOTAL = "_rank_total"
@@ -26,7 +32,9 @@ def with_global_position(df: DataFrame, order_by: Sequence[Column], position: st
     """Add ``position`` (1..N in ``order_by`` order) and optionally ``total`` (N)."""
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.repartitionByRange(n, *order_by).withColumn(_RANGE, F.spark_partition_id())
+    checkpoint_dir(spark)
+    staged = df.repartitionByRange(n, *order_by).withColumn(_RANGE, F.spark_partition_id()) \
+        .checkpoint()
     counts = staged.groupBy(_RANGE).count()
     # At most ``n`` rows: one per range.
     before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)

@@ -22,6 +22,7 @@ from bazaar.functions.ranking import ntile_of, with_global_position
 from bazaar.functions.timestamps import parse_feed_timestamp
 from bazaar.operators.orders import (PERSON_ORDERS_SQL, VALID_ORDERS_SQL, person_orders,
                                      valid_orders)
+from bazaar.session import checkpoint_dir
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
@@ -255,10 +256,18 @@ def customer_rfm_scores(order_payments: DataFrame, order_headers: DataFrame,
         .cast("int").alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"))
+    checkpoint_dir(pv.sparkSession)
+    pv = pv.checkpoint()
     pid = F.col("customer_unique_id").asc()
-    pv = with_global_position(pv, [F.col("recency_days").desc(), pid], "_r", total="_n")
-    pv = with_global_position(pv, [F.col("frequency").asc(), pid], "_f")
-    pv = with_global_position(pv, [F.col("monetary").asc(), pid], "_m")
+    # Each ordering is positioned separately (each checkpoints its input
+    # once) and the three positions are joined back on the person id.
+    r = with_global_position(pv, [F.col("recency_days").desc(), pid], "_r", total="_n")
+    f = with_global_position(pv.select("customer_unique_id", "frequency"),
+                             [F.col("frequency").asc(), pid], "_f")
+    m = with_global_position(pv.select("customer_unique_id", "monetary"),
+                             [F.col("monetary").asc(), pid], "_m")
+    pv = r.join(f.select("customer_unique_id", "_f"), "customer_unique_id") \
+        .join(m.select("customer_unique_id", "_m"), "customer_unique_id")
     n = F.col("_n")
     return pv.select(
         "customer_unique_id", "recency_days", "frequency", "monetary",

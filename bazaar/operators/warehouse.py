@@ -20,7 +20,7 @@ from bazaar.functions.timestamps import is_valid_timestamp
 from bazaar.operators import dimensions as dims
 from bazaar.operators import facts
 from bazaar.operators.quality import (check_lengths, check_not_null, check_types,
-                                      foreign_key_violations, primary_key_violations)
+                                      foreign_key_violations)
 from bazaar.schemas import (FEED_SCHEMAS, FEEDS, NATURAL_KEYS, REQUIRED_COLUMNS, TEXT_WIDTHS,
                             TIMESTAMP_COLUMNS, WAREHOUSE_REFERENCES, WAREHOUSE_TABLES)
 
@@ -67,7 +67,11 @@ def table_violations(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     """Primary-key and foreign-key violations of the built tables, one row per check."""
     out = []
     for name, (_, key) in WAREHOUSE_TABLES.items():
-        v = primary_key_violations(tables[name].select(*key), key)
+        null_key = F.lit(False)
+        for k in key:
+            null_key = null_key | F.col(k).isNull()
+        v = tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("_n")) \
+            .where((F.col("_n") > 1) | null_key)
         out.append(_count_row(f"primary key {name}({', '.join(key)})", v, F.count(F.lit(1))))
     for child, col, parent, pcol in WAREHOUSE_REFERENCES:
         v = foreign_key_violations(tables[child], col, tables[parent], pcol)

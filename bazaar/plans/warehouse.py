@@ -75,13 +75,13 @@ def load_feeds_into_warehouse(spark: SparkSession, feeds: Mapping[str, DataFrame
                               db: str = WAREHOUSE_DB) -> DataFrame:
     """Full refresh of the warehouse from ``feeds``; raises if any check fails.
 
-    All checks run as one job before anything is written.  Dimensions are
-    persisted between the checks and the writes so they are built once.
+    All checks run as one job before anything is written.  The eleven
+    tables are persisted (spilling to local disk as needed) between the
+    checks and the writes: each is built once although the key checks read
+    a fact up to seven times and the writes read it again.
     """
-    tables = wh.build_warehouse(feeds)
-    for name in tables:
-        if name.startswith("dim_"):
-            tables[name] = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
+    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
+              for name, df in wh.build_warehouse(feeds).items()}
     try:
         results = wh.warehouse_violations(feeds, tables).collect()
         failed = [(r["check"], r["violations"]) for r in results if r["violations"] > 0]
@@ -90,9 +90,8 @@ def load_feeds_into_warehouse(spark: SparkSession, feeds: Mapping[str, DataFrame
         folder = run_folder(spark, "warehouse")
         locations = write_tables(tables, folder)
     finally:
-        for name, df in tables.items():
-            if name.startswith("dim_"):
-                df.unpersist()
+        for df in tables.values():
+            df.unpersist()
     publish_tables(spark, db, locations)
     return _row_counts(spark, db)
 

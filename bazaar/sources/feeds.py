@@ -30,10 +30,10 @@ class Feeds(Mapping[str, DataFrame]):
         if name not in FEED_SCHEMAS:
             raise KeyError(name)
         if name not in self._cache:
-            df = self.spark.read.format(self.fmt).load(self.path(name))
-            # Keep only the declared columns, in declared order and types.
-            self._cache[name] = df.select(
-                *[df[f.name].cast(f.dataType).alias(f.name) for f in FEED_SCHEMAS[name].fields])
+            # The declared schema is given to the reader, so no file footer is
+            # read to infer it and columns come in declared order and types.
+            self._cache[name] = self.spark.read.schema(FEED_SCHEMAS[name]) \
+                .format(self.fmt).load(self.path(name))
         return self._cache[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -61,7 +61,10 @@ def test_load_refuses_given_tables_and_keeps_previous(spark, small_dir):
 
 def test_load_accepts_clean_feeds_and_reloads_identically(spark):
     db = "test_clean"
-    feeds = synth.generate_feeds(spark, 60, 8, 30, 200, seed=7)
+    folder = output_path(spark, "test_clean_feeds", unique_suffix())
+    for name, df in synth.generate_feeds(spark, 60, 8, 30, 200, seed=7).items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    feeds = read_feeds(spark, folder)
     first = {r["table_name"]: r["row_count"] for r in
              warehouse.load_feeds_into_warehouse(spark, feeds, db).collect()}
     snapshot = {n: sorted(spark.table(f"{db}.{n}").collect()) for n in WAREHOUSE_TABLES}
