@@ -188,3 +188,18 @@ SELECT CAST(row_number() OVER (ORDER BY product_id NULLS FIRST, category_key NUL
        length_cm, height_cm, width_cm
 FROM rows
 """
+
+
+def person_keys(customers: DataFrame) -> DataFrame:
+    """Dense ``person_key`` 1..N per distinct non-null customer_unique_id, in code-point order."""
+    ids = customers.select("customer_unique_id") \
+        .where(F.col("customer_unique_id").isNotNull()).distinct()
+    return assign_dense_keys(ids, ["customer_unique_id"], "person_key") \
+        .select("customer_unique_id", "person_key")
+
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+SELECT customer_unique_id,
+       CAST(row_number() OVER (ORDER BY customer_unique_id) AS BIGINT) AS person_key
+FROM (SELECT DISTINCT customer_unique_id FROM customers WHERE customer_unique_id IS NOT NULL)
+"""

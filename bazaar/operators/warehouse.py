@@ -23,6 +23,7 @@ from bazaar.operators.quality import (check_lengths, check_not_null, check_types
                                       foreign_key_violations)
 from bazaar.schemas import (FEED_SCHEMAS, FEEDS, NATURAL_KEYS, REQUIRED_COLUMNS, TEXT_WIDTHS,
                             TIMESTAMP_COLUMNS, WAREHOUSE_REFERENCES, WAREHOUSE_TABLES)
+from bazaar.session import checkpoint_dir
 
 
 def build_warehouse(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -140,6 +141,12 @@ def quarantine_feeds(feeds: Mapping[str, DataFrame]) -> tuple[dict[str, DataFram
     table of (feed, rule, row) for everything set aside.
     """
     flagged = {f: _first_rule(feeds[f], f) for f in FEEDS}
+    checkpoint_dir(next(iter(feeds.values())).sparkSession)
+
+    def settle(f: str) -> None:
+        # A feed whose rules are all applied is checkpointed once, so its
+        # children, its clean rows and the quarantine all read that copy.
+        flagged[f] = flagged[f].checkpoint()
 
     def clean(f: str) -> DataFrame:
         return flagged[f].where(F.col("_rule").isNull())
@@ -153,14 +160,20 @@ def quarantine_feeds(feeds: Mapping[str, DataFrame]) -> tuple[dict[str, DataFram
                 F.col(col).isNotNull() & F.col("_parent_ok").isNull(), F.lit(name)))) \
             .drop("_parent_ok")
 
+    for f in ("category_translation", "customers", "sellers"):
+        settle(f)
     orphan("products", "product_category_name", clean("category_translation"),
            "product_category_name", "unknown category")
+    settle("products")
     orphan("order_headers", "customer_id", clean("customers"), "customer_id", "unknown customer")
+    settle("order_headers")
     orphan("order_items", "order_id", clean("order_headers"), "order_id", "unknown order")
     orphan("order_items", "product_id", clean("products"), "product_id", "unknown product")
     orphan("order_items", "seller_id", clean("sellers"), "seller_id", "unknown seller")
     orphan("order_payments", "order_id", clean("order_headers"), "order_id", "unknown order")
     orphan("order_reviews", "order_id", clean("order_headers"), "order_id", "unknown order")
+    for f in ("order_items", "order_payments", "order_reviews"):
+        settle(f)
 
     clean_feeds = {f: clean(f).select(*FEED_SCHEMAS[f].fieldNames()) for f in FEEDS}
     rejected = None

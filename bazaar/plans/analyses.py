@@ -286,3 +286,7 @@ def scd2_customer_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
     return history.customer_seller_history(f["customers"], f["sellers"],
                                            history.load_time(f["order_headers"]))
+
+
+def assign_surrogate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return dimensions.person_keys(read_feeds(spark, feeds_dir)["customers"])
