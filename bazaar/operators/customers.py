@@ -342,3 +342,52 @@ SELECT customer_unique_id, order_id, previous_order_id,
        CAST(epoch(purchase_ts) - epoch(prev_ts) AS DOUBLE) / 86400.0 AS days_since_previous
 FROM l WHERE previous_order_id IS NOT NULL
 """
+
+
+def cohort_revenue(order_payments: DataFrame, order_headers: DataFrame,
+                   customers: DataFrame) -> DataFrame:
+    """Paid value per first-purchase cohort and months since it.
+
+    A person's cohort is the month of its earliest valid purchase; each of
+    its orders falls in the month of its earliest valid purchase time.
+    Payments are summed per order before meeting persons, and each order's
+    payments count once per person it belongs to.
+    """
+    per_order = person_orders(order_headers, customers) \
+        .groupBy("customer_unique_id", "order_id") \
+        .agg(F.min("purchase_ts").alias("ts")) \
+        .withColumn("m", _month_index("ts"))
+    per_order = per_order.withColumn(
+        "cohort", F.min("m").over(Window.partitionBy("customer_unique_id")))
+    paid = order_payments.distinct().groupBy("order_id") \
+        .agg(F.sum("payment_value").alias("paid"))
+    grid = per_order.join(paid, "order_id").groupBy(
+        "cohort", (F.col("m") - F.col("cohort")).alias("month_offset")).agg(
+        F.count_distinct("customer_unique_id").alias("persons"),
+        F.sum("paid").cast("decimal(28,2)").alias("revenue"))
+    return grid.select(
+        F.make_date((F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"),
+                    F.lit(1)).alias("cohort_month"),
+        F.col("month_offset").cast("int").alias("month_offset"), "persons", "revenue") \
+        .orderBy("cohort_month", "month_offset")
+
+
+COHORT_REVENUE_SQL = f"""
+WITH {PERSON_ORDERS_SQL},
+po AS (
+    SELECT customer_unique_id, order_id, min(purchase_ts) AS ts FROM person_orders GROUP BY 1, 2
+),
+pm AS (
+    SELECT *, year(ts) * 12 + month(ts) - 1 AS m,
+           min(year(ts) * 12 + month(ts) - 1) OVER (PARTITION BY customer_unique_id) AS cohort
+    FROM po
+),
+paid AS (SELECT order_id, sum(payment_value) AS paid
+         FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1)
+SELECT make_date(CAST(cohort // 12 AS INT), CAST(cohort % 12 + 1 AS INT), 1) AS cohort_month,
+       CAST(m - cohort AS INT) AS month_offset,
+       CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS persons,
+       CAST(sum(paid) AS DECIMAL(28,2)) AS revenue
+FROM pm JOIN paid USING (order_id)
+GROUP BY cohort, m - cohort ORDER BY 1, 2
+"""

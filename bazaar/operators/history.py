@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.timestamps import parse_feed_timestamp
+from bazaar.operators.orders import valid_orders
 
 HISTORY_COLUMNS = ("valid_from", "valid_to", "is_current")
 
@@ -128,3 +129,15 @@ def load_time(order_headers: DataFrame) -> Column:
     latest = order_headers.agg(F.date_format(
         F.max(parse_feed_timestamp("order_purchase_timestamp")), "yyyy-MM-dd HH:mm:ss")).first()[0]
     return F.timestamp_add("SECOND", F.lit(1), parse_feed_timestamp(F.lit(latest)))
+
+
+def orders_with_customer_history(order_headers: DataFrame, customers: DataFrame,
+                                 history: DataFrame) -> DataFrame:
+    """Valid orders with the account's zip, city and state valid at purchase time."""
+    accounts = history.where(F.col("entity") == "customer").select(
+        F.col("entity_key").alias("customer_id"), "zip_code_prefix", "city", "state",
+        "valid_from", "valid_to")
+    orders = valid_orders(order_headers, customers).select(
+        "order_id", "customer_id", "order_status", "purchase_ts")
+    return attributes_at(orders, accounts, ["customer_id"], "purchase_ts",
+                         ["zip_code_prefix", "city", "state"])

@@ -290,3 +290,15 @@ def scd2_customer_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return dimensions.person_keys(read_feeds(spark, feeds_dir)["customers"])
+
+
+def cohort_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.cohort_revenue(f["order_payments"], f["order_headers"], f["customers"])
+
+
+def orders_with_customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    hist = history.customer_seller_history(f["customers"], f["sellers"],
+                                           history.load_time(f["order_headers"]))
+    return history.orders_with_customer_history(f["order_headers"], f["customers"], hist)
