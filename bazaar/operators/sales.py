@@ -171,20 +171,54 @@ GROUP BY 1
 """
 
 
-def basket_product_pairs(order_items: DataFrame, n: int = 100) -> DataFrame:
+def _pairs_within(baskets: DataFrame) -> DataFrame:
+    """Every unordered pair of different products inside each basket, once per basket."""
+    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+
+
+def basket_product_pairs(order_items: DataFrame, n: int = 100,
+                         large_basket: int = 200) -> DataFrame:
     """The ``n`` product pairs bought together in the most orders.
 
-    Each basket (the distinct products of an order) is joined with itself on
-    ``order_id`` under ``a < b``, so work per order is quadratic in basket
-    size; pair counts are aggregated map-side before the shuffle.
+    Baskets (the distinct products of an order) up to ``large_basket``
+    products are paired within themselves, a bounded amount of work per
+    order.  Larger baskets are never paired out: they add one to every pair
+    they hold, so for the candidate pairs found in ordinary baskets their
+    contribution is counted by looking the pair's products up in the large
+    baskets' membership.  A pair seen only in large baskets can reach at most
+    as many orders as there are large baskets; when the ``n``-th best count
+    already exceeds that number the answer is exact without them.  Only
+    otherwise are the large baskets' own pairs enumerated as well.
     """
     basket = order_items.select("order_id", "product_id") \
-        .where(F.col("product_id").isNotNull()).distinct()
-    a = basket.select("order_id", F.col("product_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")) \
-        .orderBy(F.col("orders").desc(), "product_a", "product_b").limit(n)
+        .where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull()).distinct()
+    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    sized = basket.join(sizes, "order_id")
+    small = sized.where(F.col("_size") <= large_basket).drop("_size")
+    large = sized.where(F.col("_size") > large_basket).drop("_size")
+    counts = _pairs_within(small).groupBy("product_a", "product_b") \
+        .agg(F.count(F.lit(1)).alias("orders"))
+    ranked = [F.col("orders").desc(), F.col("product_a").asc(), F.col("product_b").asc()]
+    large_baskets = large.select("order_id").distinct().count()
+    if large_baskets == 0:
+        return counts.orderBy(*ranked).limit(n)
+    member_a = large.select(F.col("order_id").alias("_big"), F.col("product_id").alias("product_a"))
+    member_b = large.select(F.col("order_id").alias("_big"), F.col("product_id").alias("product_b"))
+    extra = counts.select("product_a", "product_b").join(member_a, "product_a") \
+        .join(member_b, ["_big", "product_b"]).groupBy("product_a", "product_b") \
+        .agg(F.count(F.lit(1)).alias("_extra"))
+    total = counts.join(extra, ["product_a", "product_b"], "left").select(
+        "product_a", "product_b",
+        (F.col("orders") + F.coalesce(F.col("_extra"), F.lit(0))).alias("orders"))
+    top = total.orderBy(*ranked).limit(n)
+    nth = top.agg(F.count(F.lit(1)).alias("k"), F.min("orders").alias("c")).first()
+    if nth["k"] == n and nth["c"] > large_baskets:
+        return top
+    both = _pairs_within(small).unionByName(_pairs_within(large))
+    return both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")) \
+        .orderBy(*ranked).limit(n)
 
 
 BASKET_PRODUCT_PAIRS_SQL = """

@@ -109,3 +109,30 @@ def test_previous_in_sequence_equals_sorted_lag(spark):
         for prev, cur in zip([None] + seq[:-1], seq):
             want[(who, cur[1])] = prev[1] if prev else None
     assert got == want
+
+
+def test_basket_pairs_with_large_baskets_equal_brute_force(spark):
+    import itertools
+    from bazaar.operators.sales import basket_product_pairs
+    from bazaar.schemas import FEED_SCHEMAS
+    rnd = random.Random(5)
+    rows = []
+    for o in range(60):
+        size = rnd.choice([1, 2, 3, 3, 4, 12])
+        for j, p in enumerate(rnd.sample(range(20), size)):
+            rows.append((f"o{o:02d}", j + 1, f"p{p:02d}"))
+    rows += [("o00", 99, "p00"), ("o00", 99, "p00")]  # repeated line
+    items = spark.createDataFrame(
+        [(o, i, p, "s", "2023-01-01", None, None) for o, i, p in rows], FEED_SCHEMAS["order_items"])
+    baskets: dict = {}
+    for o, _, p in rows:
+        baskets.setdefault(o, set()).add(p)
+    counts: dict = {}
+    for prods in baskets.values():
+        for a, b in itertools.combinations(sorted(prods), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    for n, large in ((10, 5), (300, 5), (10, 100)):
+        want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+        got = [((r["product_a"], r["product_b"]), r["orders"])
+               for r in basket_product_pairs(items, n=n, large_basket=large).collect()]
+        assert got == want
