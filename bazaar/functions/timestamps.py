@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 TIMESTAMP_TEXT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$")
 
-# The same rule for DuckDB, used by reference SQL beside the queries.
+# The same rule for DuckDB, used by the independent SQL beside the queries.
 DUCKDB_TIMESTAMP_PATTERN = (
     "[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?")
 
@@ -63,7 +63,7 @@ def month_start(ts: str | Column) -> Column:
 
 
 def duckdb_timestamp(col: str) -> str:
-    """DuckDB expression parsing a feed text the same way (reference SQL)."""
+    """DuckDB expression parsing a feed text the same way (for the independent SQL)."""
     return (f"(CASE WHEN regexp_full_match({col}, '{DUCKDB_TIMESTAMP_PATTERN}') THEN "
             f"coalesce(try_strptime({col}, '%Y-%m-%d %H:%M:%S'), "
             f"try_strptime({col}, '%Y-%m-%d')) END)")

@@ -64,7 +64,7 @@ def counted_payments(order_payments: DataFrame, orders: DataFrame) -> DataFrame:
     return order_payments.distinct().join(orders, "order_id", "inner")
 
 
-# DuckDB text of the same valid-orders rule, for the reference SQL that sits
+# DuckDB text of the same valid-orders rule, for the independent SQL that sits
 # beside each query.
 VALID_ORDERS_SQL = f"""
 valid_orders AS (
