@@ -469,3 +469,126 @@ SELECT CAST(year(c) AS INT) AS year, CAST(month(c) AS INT) AS month,
 FROM r WHERE c IS NOT NULL AND a IS NOT NULL GROUP BY 1, 2
 """
 
+
+
+def seller_monthly_sales_growth(order_items: DataFrame, order_headers: DataFrame,
+                                customers: DataFrame) -> DataFrame:
+    """Per seller and purchase month: item lines, sales and the change from the
+    seller's previous active month.
+
+    Lines are summed per (order, seller) before the join with valid orders and
+    per (seller, month) after it, so the ordered window only sees one row per
+    seller and active month: its partitions are bounded by the calendar even
+    for a seller holding most of the lines.  ``growth`` is NULL for a seller's
+    first month and when the previous month sold nothing.
+    """
+    orders = valid_orders(order_headers, customers).select(
+        "order_id", F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month"))
+    per_order = order_items.distinct().where(F.col("seller_id").isNotNull()) \
+        .groupBy("order_id", "seller_id") \
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("sales"))
+    monthly = per_order.join(orders, "order_id") \
+        .groupBy("seller_id", "year", "month") \
+        .agg(F.sum("lines").alias("item_lines"),
+             F.sum("sales").cast("decimal(28,2)").alias("sales"))
+    w = Window.partitionBy("seller_id").orderBy("year", "month")
+    prev = monthly.withColumns({
+        "prev_year": F.lag("year").over(w),
+        "prev_month": F.lag("month").over(w),
+        "prev_sales": F.lag("sales").over(w),
+    })
+    return prev.select(
+        "seller_id", "year", "month", "item_lines", "sales",
+        "prev_year", "prev_month", "prev_sales",
+        (F.col("sales") - F.col("prev_sales")).cast("decimal(28,2)").alias("sales_change"),
+        F.when(F.col("prev_sales") != 0,
+               F.col("sales").cast("double") / F.col("prev_sales").cast("double") - F.lit(1.0))
+        .alias("growth"))
+
+
+SELLER_MONTHLY_SALES_GROWTH_SQL = f"""
+WITH {VALID_ORDERS_SQL},
+m AS (
+    SELECT i.seller_id, CAST(year(v.purchase_ts) AS INT) AS year,
+           CAST(month(v.purchase_ts) AS INT) AS month,
+           CAST(count(*) AS BIGINT) AS item_lines, CAST(sum(i.price) AS DECIMAL(28,2)) AS sales
+    FROM (SELECT DISTINCT * FROM order_items) i
+    JOIN valid_orders v ON v.order_id = i.order_id
+    WHERE i.seller_id IS NOT NULL
+    GROUP BY 1, 2, 3
+),
+p AS (
+    SELECT *,
+        lag(year) OVER (PARTITION BY seller_id ORDER BY year, month) AS prev_year,
+        lag(month) OVER (PARTITION BY seller_id ORDER BY year, month) AS prev_month,
+        lag(sales) OVER (PARTITION BY seller_id ORDER BY year, month) AS prev_sales
+    FROM m
+)
+SELECT seller_id, year, month, item_lines, sales, prev_year, prev_month, prev_sales,
+       CAST(sales - prev_sales AS DECIMAL(28,2)) AS sales_change,
+       CASE WHEN prev_sales <> 0 THEN CAST(sales AS DOUBLE) / CAST(prev_sales AS DOUBLE) - 1.0 END
+           AS growth
+FROM p
+"""
+
+
+def delivery_delay_by_seller_state(order_items: DataFrame, sellers: DataFrame,
+                                   order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Late-delivery share and mean delays per seller state and customer state.
+
+    Counts delivered valid orders once per (seller state, customer state) they
+    connect: an order with sellers in two states counts in both.  ``avg_delay_days``
+    is delivery minus estimate (negative when early); ``avg_delivery_days`` is
+    delivery minus purchase.  Orders are reduced to per-(account, seller state)
+    sums before the account lookup, so one account with a large share of orders
+    is combined map-side instead of being carried row by row through a join.
+    """
+    delivered = valid_orders(order_headers, customers).where(
+        (F.col("order_status") == "delivered") & F.col("delivered_ts").isNotNull()).select(
+        "order_id", "customer_id",
+        (F.col("delivered_ts") > F.col("estimate_ts")).alias("_late"),
+        F.timestamp_diff("SECOND", F.col("estimate_ts"), F.col("delivered_ts")).alias("_delay"),
+        F.timestamp_diff("SECOND", F.col("purchase_ts"), F.col("delivered_ts")).alias("_took"))
+    seller_states = sellers.select("seller_id", "seller_state").distinct()
+    order_states = order_items.select("order_id", "seller_id").distinct() \
+        .join(seller_states, "seller_id").select("order_id", "seller_state").distinct()
+    per_account = delivered.join(order_states, "order_id") \
+        .groupBy("customer_id", "seller_state").agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if("_late").alias("_late"),
+            F.sum("_delay").alias("_delay"), F.sum("_took").alias("_took"))
+    account_states = customers.distinct().select("customer_id", "customer_state")
+    flows = per_account.join(account_states, "customer_id") \
+        .groupBy("seller_state", "customer_state").agg(
+            F.sum("_n").alias("delivered_orders"), F.sum("_late").alias("late_orders"),
+            F.sum("_delay").alias("_delay"), F.sum("_took").alias("_took"))
+    n = F.col("delivered_orders").cast("double")
+    return flows.select(
+        "seller_state", "customer_state", "delivered_orders", "late_orders",
+        (F.col("late_orders").cast("double") / n).alias("late_share"),
+        (F.col("_delay").cast("double") / n / F.lit(86400.0)).alias("avg_delay_days"),
+        (F.col("_took").cast("double") / n / F.lit(86400.0)).alias("avg_delivery_days"))
+
+
+DELIVERY_DELAY_BY_SELLER_STATE_SQL = f"""
+WITH {VALID_ORDERS_SQL},
+d AS (
+    SELECT order_id, customer_id, delivered_ts > estimate_ts AS late,
+           epoch(delivered_ts) - epoch(estimate_ts) AS delay,
+           epoch(delivered_ts) - epoch(purchase_ts) AS took
+    FROM valid_orders WHERE order_status = 'delivered' AND delivered_ts IS NOT NULL
+),
+os AS (
+    SELECT DISTINCT i.order_id, s.seller_state
+    FROM (SELECT DISTINCT order_id, seller_id FROM order_items) i
+    JOIN (SELECT DISTINCT seller_id, seller_state FROM sellers) s ON s.seller_id = i.seller_id
+)
+SELECT os.seller_state, c.customer_state,
+       CAST(count(*) AS BIGINT) AS delivered_orders,
+       CAST(count(*) FILTER (WHERE d.late) AS BIGINT) AS late_orders,
+       CAST(count(*) FILTER (WHERE d.late) AS DOUBLE) / count(*) AS late_share,
+       CAST(sum(d.delay) AS DOUBLE) / count(*) / 86400.0 AS avg_delay_days,
+       CAST(sum(d.took) AS DOUBLE) / count(*) / 86400.0 AS avg_delivery_days
+FROM d JOIN os ON os.order_id = d.order_id
+JOIN (SELECT DISTINCT * FROM customers) c ON c.customer_id = d.customer_id
+GROUP BY 1, 2
+"""

@@ -302,3 +302,14 @@ def orders_with_customer_history(spark: SparkSession, feeds_dir: str) -> DataFra
     hist = history.customer_seller_history(f["customers"], f["sellers"],
                                            history.load_time(f["order_headers"]))
     return history.orders_with_customer_history(f["order_headers"], f["customers"], hist)
+
+
+def seller_monthly_sales_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.seller_monthly_sales_growth(f["order_items"], f["order_headers"], f["customers"])
+
+
+def delivery_delay_by_seller_state(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.delivery_delay_by_seller_state(f["order_items"], f["sellers"],
+                                                f["order_headers"], f["customers"])
