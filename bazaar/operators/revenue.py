@@ -200,3 +200,51 @@ FROM valid_orders
 WHERE order_status = 'delivered' AND delivered_ts IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def payment_installments_by_type(order_payments: DataFrame, order_headers: DataFrame,
+                                 customers: DataFrame) -> DataFrame:
+    """Installment use per payment method over the payments of valid orders.
+
+    Per method: payments, paid value, mean and largest installment count, and
+    the share of payments (and of value) spread over more than one
+    installment.  Payments with no installment count are counted but left out
+    of the installment figures.
+    """
+    orders = valid_orders(order_headers, customers).select("order_id")
+    paid = counted_payments(order_payments, orders)
+    spread = F.col("payment_installments") > 1
+    by_type = paid.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("payment_value").cast("decimal(28,2)").alias("value"),
+        F.avg("payment_installments").alias("avg_installments"),
+        F.max("payment_installments").alias("max_installments"),
+        F.count("payment_installments").alias("_known"),
+        F.count_if(spread).alias("_spread"),
+        F.sum(F.when(spread, F.col("payment_value"))).alias("_spread_value"))
+    return by_type.select(
+        "payment_type", "payments", "value", "avg_installments", "max_installments",
+        F.try_divide(F.col("_spread").cast("double"), F.col("_known").cast("double"))
+        .alias("multi_installment_share"),
+        F.try_divide(F.coalesce(F.col("_spread_value"), F.lit(0)).cast("double"),
+                     F.col("value").cast("double")).alias("multi_installment_value_share")
+    ).orderBy(F.col("payment_type").asc_nulls_first())
+
+
+PAYMENT_INSTALLMENTS_BY_TYPE_SQL = f"""
+WITH {VALID_ORDERS_SQL},
+p AS (SELECT p.* FROM (SELECT DISTINCT * FROM order_payments) p
+      JOIN valid_orders v ON v.order_id = p.order_id)
+SELECT payment_type, CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(payment_value) AS DECIMAL(28,2)) AS value,
+       avg(CAST(payment_installments AS DOUBLE)) AS avg_installments,
+       max(payment_installments) AS max_installments,
+       CASE WHEN count(payment_installments) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE payment_installments > 1) AS DOUBLE)
+                 / count(payment_installments) END AS multi_installment_share,
+       CASE WHEN sum(payment_value) = 0 OR sum(payment_value) IS NULL THEN NULL
+            ELSE CAST(coalesce(sum(payment_value) FILTER (WHERE payment_installments > 1), 0)
+                      AS DOUBLE) / CAST(sum(payment_value) AS DOUBLE) END
+           AS multi_installment_value_share
+FROM p GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""

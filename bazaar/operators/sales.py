@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.ranking import rank_by, top_k_per_group
 from bazaar.functions.timestamps import duckdb_timestamp, parse_feed_timestamp
-from bazaar.operators.orders import VALID_ORDERS_SQL, valid_orders
+from bazaar.operators.orders import PERSON_ORDERS_SQL, VALID_ORDERS_SQL, person_orders, valid_orders
 
 
 def _translated_products(products: DataFrame, category_translation: DataFrame) -> DataFrame:
@@ -592,3 +592,43 @@ FROM d JOIN os ON os.order_id = d.order_id
 JOIN (SELECT DISTINCT * FROM customers) c ON c.customer_id = d.customer_id
 GROUP BY 1, 2
 """
+
+
+def seller_repeat_buyers(order_items: DataFrame, order_headers: DataFrame,
+                         customers: DataFrame) -> DataFrame:
+    """Per seller: persons who bought from it, those who came back in another
+    order, and the repeat share.
+
+    Buyers are persons (``customer_unique_id``), so one person behind several
+    accounts counts once.  The (seller, person, order) triples are reduced
+    map-side before each shuffle, which hashes on the person too, so a seller
+    holding a large share of lines is spread over many tasks until the last,
+    already-combined, per-seller sum.
+    """
+    buyers = person_orders(order_headers, customers).select("order_id", "customer_unique_id")
+    lines = order_items.select("order_id", "seller_id") \
+        .where(F.col("seller_id").isNotNull()).distinct()
+    per_buyer = lines.join(buyers, "order_id") \
+        .groupBy("seller_id", "customer_unique_id") \
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    return per_buyer.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_orders") > 1).alias("repeat_buyers"),
+        F.sum("_orders").alias("buyer_orders")
+    ).withColumn("repeat_share",
+                 F.col("repeat_buyers").cast("double") / F.col("buyers").cast("double"))
+
+
+SELLER_REPEAT_BUYERS_SQL = "WITH " + PERSON_ORDERS_SQL + """,
+sb AS (
+    SELECT i.seller_id, p.customer_unique_id, count(DISTINCT i.order_id) AS n
+    FROM (SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL) i
+    JOIN person_orders p ON p.order_id = i.order_id
+    GROUP BY 1, 2
+)
+SELECT seller_id, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeat_buyers,
+       CAST(sum(n) AS BIGINT) AS buyer_orders,
+       CAST(count(*) FILTER (WHERE n > 1) AS DOUBLE) / count(*) AS repeat_share
+FROM sb GROUP BY 1
+"""

@@ -313,3 +313,14 @@ def delivery_delay_by_seller_state(spark: SparkSession, feeds_dir: str) -> DataF
     f = read_feeds(spark, feeds_dir)
     return sales.delivery_delay_by_seller_state(f["order_items"], f["sellers"],
                                                 f["order_headers"], f["customers"])
+
+
+def seller_repeat_buyers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.seller_repeat_buyers(f["order_items"], f["order_headers"], f["customers"])
+
+
+def payment_installments_by_type(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return revenue.payment_installments_by_type(f["order_payments"], f["order_headers"],
+                                                f["customers"])
