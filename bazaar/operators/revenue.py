@@ -248,3 +248,61 @@ SELECT payment_type, CAST(count(*) AS BIGINT) AS payments,
            AS multi_installment_value_share
 FROM p GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
+
+
+def late_delivery_review_impact(order_headers: DataFrame, customers: DataFrame,
+                                order_reviews: DataFrame) -> DataFrame:
+    """Per purchase month: review scores of on-time against late delivered orders.
+
+    Covers delivered valid orders with at least one scored review; each
+    distinct review row counts once per valid order row.  Reviews are summed
+    per order before the join, so an order with many reviews is one row by
+    then.  ``score_gap`` is the on-time mean minus the late mean.
+    """
+    delivered = valid_orders(order_headers, customers).where(
+        (F.col("order_status") == "delivered") & F.col("delivered_ts").isNotNull()).select(
+        "order_id", F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month"),
+        (F.col("delivered_ts") > F.col("estimate_ts")).alias("_late"))
+    scores = order_reviews.distinct().where(F.col("review_score").isNotNull()) \
+        .groupBy("order_id").agg(F.sum("review_score").alias("_s"),
+                                 F.count(F.lit(1)).alias("_n"))
+    late, on_time = F.col("_late"), ~F.col("_late")
+    per_month = delivered.join(scores, "order_id").groupBy("year", "month").agg(
+        F.count_if(on_time).alias("on_time_orders"),
+        F.sum(F.when(on_time, F.col("_s"))).alias("_on_s"),
+        F.sum(F.when(on_time, F.col("_n"))).alias("_on_n"),
+        F.count_if(late).alias("late_orders"),
+        F.sum(F.when(late, F.col("_s"))).alias("_late_s"),
+        F.sum(F.when(late, F.col("_n"))).alias("_late_n"))
+    on_avg = F.try_divide(F.col("_on_s").cast("double"), F.col("_on_n").cast("double"))
+    late_avg = F.try_divide(F.col("_late_s").cast("double"), F.col("_late_n").cast("double"))
+    return per_month.select(
+        "year", "month", "on_time_orders", on_avg.alias("on_time_avg_score"),
+        "late_orders", late_avg.alias("late_avg_score"),
+        (on_avg - late_avg).alias("score_gap")).orderBy("year", "month")
+
+
+LATE_DELIVERY_REVIEW_IMPACT_SQL = f"""
+WITH {VALID_ORDERS_SQL},
+d AS (
+    SELECT order_id, CAST(year(purchase_ts) AS INT) AS year, CAST(month(purchase_ts) AS INT) AS month,
+           delivered_ts > estimate_ts AS late
+    FROM valid_orders WHERE order_status = 'delivered' AND delivered_ts IS NOT NULL
+),
+r AS (SELECT * FROM (SELECT DISTINCT * FROM order_reviews) WHERE review_score IS NOT NULL),
+-- rn tells apart valid rows of one order that agree on month and lateness.
+x AS (
+    SELECT year, month,
+           count(DISTINCT rowid_o) FILTER (WHERE NOT late) AS on_time_orders,
+           avg(CAST(review_score AS DOUBLE)) FILTER (WHERE NOT late) AS on_time_avg_score,
+           count(DISTINCT rowid_o) FILTER (WHERE late) AS late_orders,
+           avg(CAST(review_score AS DOUBLE)) FILTER (WHERE late) AS late_avg_score
+    FROM (SELECT d.*, d.order_id || '|' || d.rn AS rowid_o, r.review_score
+          FROM (SELECT *, row_number() OVER () AS rn FROM d) d JOIN r ON r.order_id = d.order_id)
+    GROUP BY 1, 2
+)
+SELECT year, month, CAST(on_time_orders AS BIGINT) AS on_time_orders, on_time_avg_score,
+       CAST(late_orders AS BIGINT) AS late_orders, late_avg_score,
+       on_time_avg_score - late_avg_score AS score_gap
+FROM x ORDER BY 1, 2
+"""

@@ -324,3 +324,9 @@ def payment_installments_by_type(spark: SparkSession, feeds_dir: str) -> DataFra
     f = read_feeds(spark, feeds_dir)
     return revenue.payment_installments_by_type(f["order_payments"], f["order_headers"],
                                                 f["customers"])
+
+
+def late_delivery_review_impact(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return revenue.late_delivery_review_impact(f["order_headers"], f["customers"],
+                                               f["order_reviews"])
