@@ -632,3 +632,74 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS buyers,
        CAST(count(*) FILTER (WHERE n > 1) AS DOUBLE) / count(*) AS repeat_share
 FROM sb GROUP BY 1
 """
+
+
+# Lower bounds, in grams, of the parcel weight bands; the last band is open.
+WEIGHT_BAND_LOWER_BOUNDS_G = (0, 250, 500, 1000, 2000, 5000, 10000, 20000)
+
+
+def _weight_band(weight: str) -> tuple:
+    """(lower, upper) gram bounds of a weight's band; NULL for a missing or negative weight."""
+    w = F.col(weight)
+    lower = F.lit(None).cast("int")
+    upper = F.lit(None).cast("int")
+    bounds = WEIGHT_BAND_LOWER_BOUNDS_G
+    for i, lo in enumerate(bounds):
+        hi = bounds[i + 1] if i + 1 < len(bounds) else None
+        lower = F.when(w >= lo, F.lit(lo)).otherwise(lower)
+        upper = F.when(w >= lo, F.lit(hi).cast("int")).otherwise(upper)
+    return lower, upper
+
+
+def freight_by_weight_band(order_items: DataFrame, products: DataFrame,
+                           sellers: DataFrame) -> DataFrame:
+    """Freight per product weight band and seller state.
+
+    Per (band, seller state): item lines, item price, freight, mean freight per
+    line and freight relative to price.  Lines are summed per (product,
+    seller) before meeting the catalogue and the seller list, whose repeated
+    rows keep their multiplicity as in the other catalogue joins.
+    """
+    per_pair = order_items.distinct().groupBy("product_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_price"),
+        F.sum("freight_value").alias("_freight"))
+    lower, upper = _weight_band("product_weight_g")
+    bands = products.distinct().select("product_id", lower.alias("weight_band_min_g"),
+                                       upper.alias("weight_band_max_g"))
+    states = sellers.distinct().select("seller_id", "seller_state")
+    out = per_pair.join(bands, "product_id").join(states, "seller_id") \
+        .groupBy("weight_band_min_g", "weight_band_max_g", "seller_state").agg(
+            F.sum("_items").alias("items"),
+            F.sum("_price").cast("decimal(28,2)").alias("price"),
+            F.sum("_freight").cast("decimal(28,2)").alias("freight"))
+    return out.select(
+        "weight_band_min_g", "weight_band_max_g", "seller_state", "items", "price", "freight",
+        (F.col("freight").cast("double") / F.col("items").cast("double")).alias("avg_freight"),
+        F.when(F.col("price") != 0, F.col("freight").cast("double") / F.col("price").cast("double"))
+        .alias("freight_ratio"))
+
+
+FREIGHT_BY_WEIGHT_BAND_SQL = """
+WITH bounds AS (
+    SELECT lo, lead(lo) OVER (ORDER BY lo) AS hi
+    FROM (SELECT unnest([0, 250, 500, 1000, 2000, 5000, 10000, 20000]) AS lo)
+),
+p AS (
+    SELECT p.product_id, b.lo AS weight_band_min_g, b.hi AS weight_band_max_g
+    FROM (SELECT DISTINCT * FROM products) p
+    LEFT JOIN bounds b ON p.product_weight_g >= b.lo
+                      AND (b.hi IS NULL OR p.product_weight_g < b.hi)
+)
+SELECT p.weight_band_min_g, p.weight_band_max_g, s.seller_state,
+       CAST(count(*) AS BIGINT) AS items,
+       CAST(sum(i.price) AS DECIMAL(28,2)) AS price,
+       CAST(sum(i.freight_value) AS DECIMAL(28,2)) AS freight,
+       CAST(sum(i.freight_value) AS DOUBLE) / count(*) AS avg_freight,
+       CASE WHEN sum(i.price) = 0 THEN NULL
+            ELSE CAST(sum(i.freight_value) AS DOUBLE) / CAST(sum(i.price) AS DOUBLE) END
+           AS freight_ratio
+FROM (SELECT DISTINCT * FROM order_items) i
+JOIN p ON p.product_id = i.product_id
+JOIN (SELECT DISTINCT * FROM sellers) s ON s.seller_id = i.seller_id
+GROUP BY 1, 2, 3
+"""

@@ -330,3 +330,8 @@ def late_delivery_review_impact(spark: SparkSession, feeds_dir: str) -> DataFram
     f = read_feeds(spark, feeds_dir)
     return revenue.late_delivery_review_impact(f["order_headers"], f["customers"],
                                                f["order_reviews"])
+
+
+def freight_by_weight_band(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.freight_by_weight_band(f["order_items"], f["products"], f["sellers"])
