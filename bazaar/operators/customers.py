@@ -391,3 +391,70 @@ SELECT make_date(CAST(cohort // 12 AS INT), CAST(cohort % 12 + 1 AS INT), 1) AS
 FROM pm JOIN paid USING (order_id)
 GROUP BY cohort, m - cohort ORDER BY 1, 2
 """
+
+
+def cohort_retention_by_state(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cohort retention split by the customer state of each person's first order.
+
+    A person's state is that of the account behind their earliest valid
+    order; ties (same instant, or an account listed with several states) go
+    to the smallest state text, a missing state first.  The first order is
+    found by a grouped minimum over (purchase time, state) after reducing
+    each (person, account) pair to its earliest purchase, so a person with
+    very many orders is combined map-side, never sorted in one window.
+    """
+    po = person_orders(order_headers, customers)
+    earliest = po.groupBy("customer_unique_id", "customer_id") \
+        .agg(F.min("purchase_ts").alias("_ts"))
+    states = customers.select("customer_id", "customer_state") \
+        .where(F.col("customer_id").isNotNull()).distinct()
+    first = earliest.join(states, "customer_id").groupBy("customer_unique_id").agg(
+        F.min(F.struct(F.col("_ts"), F.col("customer_state"))).alias("_first"))
+    first = first.select("customer_unique_id",
+                         F.col("_first.customer_state").alias("customer_state"),
+                         _month_index("_first._ts").alias("cohort"))
+    person_months = po.select("customer_unique_id", _month_index().alias("m")).distinct()
+    grid = person_months.join(first, "customer_unique_id") \
+        .groupBy("customer_state", "cohort", (F.col("m") - F.col("cohort")).alias("month_offset")) \
+        .agg(F.count(F.lit(1)).alias("persons"))
+    # One row per (state, cohort, offset): bounded by states times the calendar.
+    size = F.sum(F.when(F.col("month_offset") == 0, F.col("persons"))) \
+        .over(Window.partitionBy("customer_state", "cohort"))
+    return grid.select(
+        "customer_state",
+        F.make_date((F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"),
+                    F.lit(1)).alias("cohort_month"),
+        F.col("month_offset").cast("int").alias("month_offset"),
+        "persons",
+        size.cast("long").alias("cohort_size"),
+    ).orderBy(F.col("customer_state").asc_nulls_first(), "cohort_month", "month_offset")
+
+
+COHORT_RETENTION_BY_STATE_SQL = f"""
+WITH {PERSON_ORDERS_SQL},
+st AS (SELECT DISTINCT customer_id, customer_state FROM customers WHERE customer_id IS NOT NULL),
+ranked AS (
+    SELECT po.customer_unique_id, st.customer_state, po.purchase_ts,
+           row_number() OVER (PARTITION BY po.customer_unique_id
+                              ORDER BY po.purchase_ts, st.customer_state NULLS FIRST) AS rn
+    FROM person_orders po JOIN st ON st.customer_id = po.customer_id
+),
+f AS (SELECT customer_unique_id, customer_state,
+             year(purchase_ts) * 12 + month(purchase_ts) - 1 AS cohort
+      FROM ranked WHERE rn = 1),
+pm AS (
+    SELECT DISTINCT customer_unique_id, year(purchase_ts) * 12 + month(purchase_ts) - 1 AS m
+    FROM person_orders
+),
+g AS (
+    SELECT f.customer_state, f.cohort, pm.m - f.cohort AS month_offset, count(*) AS persons
+    FROM pm JOIN f USING (customer_unique_id) GROUP BY 1, 2, 3
+),
+s AS (SELECT customer_state, cohort, count(*) AS cohort_size FROM f GROUP BY 1, 2)
+SELECT g.customer_state,
+       make_date(CAST(g.cohort // 12 AS INT), CAST(g.cohort % 12 + 1 AS INT), 1) AS cohort_month,
+       CAST(g.month_offset AS INT) AS month_offset, CAST(g.persons AS BIGINT) AS persons,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size
+FROM g JOIN s ON s.cohort = g.cohort AND s.customer_state IS NOT DISTINCT FROM g.customer_state
+ORDER BY 1 NULLS FIRST, 2, 3
+"""

@@ -335,3 +335,8 @@ def late_delivery_review_impact(spark: SparkSession, feeds_dir: str) -> DataFram
 def freight_by_weight_band(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
     return sales.freight_by_weight_band(f["order_items"], f["products"], f["sellers"])
+
+
+def cohort_retention_by_state(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return customers.cohort_retention_by_state(f["order_headers"], f["customers"])
