@@ -42,7 +42,8 @@ def parse_feed_timestamp(c: str | Column) -> Column:
         F.when(has_time, part(12, 2)).otherwise(F.lit(0)),
         F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
         F.when(has_time, part(18, 2)).otherwise(F.lit(0)))
-    return F.when(text.rlike(TIMESTAMP_TEXT_PATTERN), ts)
+    # The pattern's end also matches before a final line feed, so the length is checked too.
+    return F.when(text.rlike(TIMESTAMP_TEXT_PATTERN) & F.length(text).isin(10, 19), ts)
 
 
 def is_valid_timestamp(c: str | Column) -> Column:
