@@ -1,64 +1,26 @@
 """Dense surrogate keys 1..N in a fixed order, without a single-task sort.
 
 A global ``row_number()`` over an unpartitioned window moves every row into
-one task.  Instead rows are split into buckets that respect the sort order
-(a prefix of the first sort column), each bucket is counted, the counts are
-turned into starting offsets (a tiny table: one row per bucket), and every
-row gets ``offset + row_number()`` inside its bucket.  The numbering equals
-the global one, does not depend on how the input is partitioned, and each
-bucket is numbered in parallel.
-
-``prefix_chars`` sets the bucket width for text keys: raise it when many
-keys share a long prefix, so that no bucket holds a large share of rows.
+one task.  Here rows are split into sampled ranges of the sort order, and each
+range is numbered in parallel from its starting offset.  The numbering equals
+the global one, whatever the partitioning and however alike the sorted texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_BUCKET_NULL = "_key_bucket_set"
-_BUCKET = "_key_bucket"
-_OFFSET = "_key_offset"
+from bazaar.functions.ranking import with_global_position
 
 
-def assign_dense_keys(df: DataFrame, order_by: Sequence[str], key: str,
-                      prefix_chars: int = 4) -> DataFrame:
+def assign_dense_keys(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
     """Add ``key`` numbering rows 1..N by ``order_by`` ascending, nulls first.
 
     Rows equal in every ``order_by`` column take consecutive keys in an
     arbitrary order among themselves; callers pass every column so that only
     identical rows tie.
     """
-    first = order_by[0]
-    dtype = df.schema[first].dataType
-    if isinstance(dtype, T.StringType):
-        bucket = F.substring(F.col(first), 1, prefix_chars)
-    else:
-        bucket = F.col(first)
-    staged = df.withColumns({
-        _BUCKET_NULL: F.col(first).isNotNull(),
-        _BUCKET: F.when(F.col(first).isNotNull(), bucket),
-    })
-    # Buckets order: null first key before all others, then by prefix.
-    counts = staged.groupBy(_BUCKET_NULL, _BUCKET).count()
-    before = Window.orderBy(F.col(_BUCKET_NULL).asc(), F.col(_BUCKET).asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _BUCKET_NULL, _BUCKET,
-        F.coalesce(F.sum("count").over(before), F.lit(0)).cast("long").alias(_OFFSET))
-    numbered = staged.join(
-        offsets,
-        (staged[_BUCKET_NULL] == offsets[_BUCKET_NULL])
-        & staged[_BUCKET].eqNullSafe(offsets[_BUCKET]),
-        "inner",
-    ).drop(offsets[_BUCKET_NULL]).drop(offsets[_BUCKET])
-    within = Window.partitionBy(_BUCKET_NULL, _BUCKET).orderBy(
-        *[F.col(c).asc_nulls_first() for c in order_by])
-    return numbered.withColumn(
-        key, (F.col(_OFFSET) + F.row_number().over(within)).cast("long")
-    ).drop(_BUCKET_NULL, _BUCKET, _OFFSET)
-
+    return with_global_position(df, [F.col(c).asc_nulls_first() for c in order_by], key)

@@ -42,7 +42,7 @@ def test_timestamp_texts(spark):
 def _odd_texts(n: int, seed: int) -> list[tuple]:
     rnd = random.Random(seed)
     # Made-up ids that share prefixes, differ only in case or spacing, or repeat.
-    pool = ["abc", "abd", "ab", "ABC", "abc ", " abc", "é", "é", "😀", "", "z" * 40]
+    pool = [*("common prefix " + c for c in "abcdef"), "abc", "abd", "ab", "ABC", "abc ", " abc", "é", "é", "😀", "", "z" * 40]
     return [(rnd.choice(pool + [None]), rnd.randint(0, 3)) for _ in range(n)]
 
 
@@ -50,8 +50,8 @@ def test_dense_keys_match_global_order_and_ignore_partitioning(spark):
     rows = _odd_texts(300, 1)
     df = spark.createDataFrame(rows, "k string, v int").distinct()
     want = sorted(set(rows), key=lambda r: ((r[0] is not None, r[0] or ""), r[1]))
-    for parts, prefix in ((1, 1), (7, 2), (3, 4)):
-        keyed = assign_dense_keys(df.repartition(parts), ["k", "v"], "key", prefix_chars=prefix)
+    for parts in (1, 7, 3):
+        keyed = assign_dense_keys(df.repartition(parts), ["k", "v"], "key")
         got = [(r["k"], r["v"]) for r in keyed.orderBy("key").collect()]
         keys = [r["key"] for r in keyed.orderBy("key").collect()]
         assert keys == list(range(1, len(want) + 1))
@@ -118,8 +118,8 @@ def test_basket_pairs_with_large_baskets_equal_brute_force(spark):
     rnd = random.Random(5)
     rows = []
     for o in range(60):
-        size = rnd.choice([1, 2, 3, 3, 4, 12])
-        for j, p in enumerate(rnd.sample(range(20), size)):
+        size = rnd.choice([1, 2, 3, 3, 4, 12]) if o else 500
+        for j, p in enumerate(rnd.sample(range(20 if o else 600), size)):
             rows.append((f"o{o:02d}", j + 1, f"p{p:02d}"))
     rows += [("o00", 99, "p00"), ("o00", 99, "p00")]  # repeated line
     items = spark.createDataFrame(
@@ -131,8 +131,8 @@ def test_basket_pairs_with_large_baskets_equal_brute_force(spark):
     for prods in baskets.values():
         for a, b in itertools.combinations(sorted(prods), 2):
             counts[(a, b)] = counts.get((a, b), 0) + 1
-    for n, large in ((10, 5), (300, 5), (10, 100)):
+    for n in (10, 300):
         want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
         got = [((r["product_a"], r["product_b"]), r["orders"])
-               for r in basket_product_pairs(items, n=n, large_basket=large).collect()]
+               for r in basket_product_pairs(items, n=n).collect()]
         assert got == want
