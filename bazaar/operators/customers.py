@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.ranking import ntile_of, with_global_position
 from bazaar.functions.timestamps import parse_feed_timestamp
-from bazaar.operators.orders import (PERSON_ORDERS_SQL, VALID_ORDERS_SQL, person_orders,
-                                     valid_orders)
+from bazaar.operators.orders import (PERSON_ORDERS_SQL, VALID_ORDERS_SQL, account_months,
+                                     person_orders, valid_orders)
 from bazaar.session import checkpoint_dir
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -38,9 +38,8 @@ def _as_of(as_of: str) -> Column:
 
 def customer_month_counts(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct purchase months per account with a valid order."""
-    return valid_orders(order_headers, customers) \
-        .groupBy("customer_id") \
-        .agg(F.count_distinct(_month_index()).alias("month_count"))
+    return account_months(order_headers, customers, _month_index()) \
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("month_count"))
 
 
 CUSTOMER_MONTH_COUNTS_SQL = f"""
@@ -57,9 +56,14 @@ def _repeat_flags(orders: DataFrame, unit: str) -> DataFrame:
         (F.min(_month_index()) < F.max(_month_index())).alias("repeat"))
 
 
+def _repeat_accounts(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    months = account_months(order_headers, customers, _month_index())
+    return months.groupBy("customer_id").agg((F.count(F.lit(1)) > 1).alias("repeat"))
+
+
 def retention_rate(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Share of ordering accounts that bought in more than one calendar month."""
-    flags = _repeat_flags(valid_orders(order_headers, customers), "customer_id")
+    flags = _repeat_accounts(order_headers, customers)
     return flags.agg(
         F.try_divide(F.count_if("repeat").cast("double"), F.count(F.lit(1)).cast("double"))
         .alias("retention_rate"))
@@ -87,7 +91,7 @@ def _percent_half_up(part: Column, whole: Column) -> Column:
 
 def retention_summary(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Ordering accounts, repeat accounts and the repeat share as a percentage."""
-    flags = _repeat_flags(valid_orders(order_headers, customers), "customer_id")
+    flags = _repeat_accounts(order_headers, customers)
     counts = flags.agg(F.count(F.lit(1)).alias("total_customers"),
                        F.count_if("repeat").alias("repeat_customers"))
     return counts.withColumn(

@@ -15,7 +15,7 @@ when one account holds a large share of orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.timestamps import duckdb_timestamp, parse_feed_timestamp
@@ -38,12 +38,31 @@ def valid_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     Keeps the eight feed columns and adds ``purchase_ts``, ``approved_ts``,
     ``carrier_ts``, ``delivered_ts`` and ``estimate_ts`` (``timestamp_ntz``).
     """
-    checked = parsed_orders(order_headers).where(
-        F.col("purchase_ts").isNotNull()
-        & F.col("approved_ts").isNotNull()
-        & F.col("estimate_ts").isNotNull())
-    accounts = customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    return checked.join(accounts, "customer_id", "left_semi")
+    return _dated(parsed_orders(order_headers)).join(known_accounts(customers), "customer_id", "left_semi")
+
+
+def _dated(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("purchase_ts").isNotNull()
+                        & F.col("approved_ts").isNotNull()
+                        & F.col("estimate_ts").isNotNull())
+
+
+def known_accounts(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id").where(F.col("customer_id").isNotNull())
+
+
+def account_months(order_headers: DataFrame, customers: DataFrame, month: Column) -> DataFrame:
+    """Distinct (customer_id, month) of valid orders, with ``month`` a column over ``purchase_ts``.
+
+    Orders are reduced to one row per account and month before the join, so
+    an account with many orders is as small as any other there.
+    """
+    months = order_headers.select(
+        "customer_id", parse_feed_timestamp("order_purchase_timestamp").alias("purchase_ts"),
+        parse_feed_timestamp("order_approved_at").alias("approved_ts"),
+        parse_feed_timestamp("order_estimated_delivery_date").alias("estimate_ts"))
+    return _dated(months).select("customer_id", month.alias("month")).distinct() \
+        .join(known_accounts(customers), "customer_id", "left_semi")
 
 
 def account_persons(customers: DataFrame) -> DataFrame:
@@ -54,9 +73,12 @@ def account_persons(customers: DataFrame) -> DataFrame:
 
 
 def person_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Valid orders with the person they belong to (one row per order row and person)."""
-    return valid_orders(order_headers, customers).join(
-        account_persons(customers), "customer_id", "inner")
+    """Valid orders with the person they belong to (one row per order row and person).
+
+    An account with a person is a known account, so one join does both, and
+    adaptive execution can split an account with many orders.
+    """
+    return _dated(parsed_orders(order_headers)).join(account_persons(customers), "customer_id")
 
 
 def counted_payments(order_payments: DataFrame, orders: DataFrame) -> DataFrame:
