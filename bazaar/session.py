@@ -89,21 +89,28 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing one only if unset.
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate data that all executors reach: ``spark.checkpoint.dir``.
 
-    A configured ``spark.checkpoint.dir`` always wins.  Without one, a folder
-    under the warehouse location is registered so that ``checkpoint()`` works.
+    Only a local session may leave it unset; it then gets a folder under the
+    warehouse location.
     """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
+    return _warehouse_root(spark) + "/_checkpoints"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Return this session's checkpoint folder, registering one under the shared root if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = _warehouse_root(spark) + "/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(shared_root(spark))
+    return sc.getCheckpointDir()
 
 
 def unique_suffix() -> str:

@@ -21,13 +21,15 @@ late it arrives, so no watermark ever drops data:
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.timestamps import duckdb_timestamp, parse_feed_timestamp
 from bazaar.operators.orders import VALID_ORDERS_SQL
 from bazaar.schemas import FEED_SCHEMAS
-from bazaar.session import checkpoint_dir, unique_suffix
+from bazaar.session import shared_root
 from bazaar.streaming.sessions import gap_sessions
 
 
@@ -44,10 +46,10 @@ def stream_feed(spark: SparkSession, feeds_dir: str, feed: str,
     return reader.parquet(f"{feeds_dir.rstrip('/')}/{feed[:-1]}[{feed[-1]}].parquet")
 
 
-def stream_state_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for the checkpoints and sinks of one streaming run."""
-    root = checkpoint_dir(spark).rstrip("/")
-    return f"{root}/streams/{job}/run-{unique_suffix()}"
+def stream_state_dir(spark: SparkSession, job: str, feeds_dir: str) -> str:
+    """The folder for the checkpoints and sinks of a job over one feed folder, the same in every run."""
+    root = shared_root(spark).rstrip("/")
+    return f"{root}/streams/{job}/{sha256(feeds_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _run(query) -> None:
@@ -73,7 +75,7 @@ def stream_orders_to_warehouse(spark: SparkSession, feeds_dir: str, state_dir: s
     the streaming state (a row repeated days later is still recognised), and
     the file sink commits each batch exactly once.
     """
-    folder = state_dir or stream_state_dir(spark, "orders_to_warehouse")
+    folder = state_dir or stream_state_dir(spark, "orders_to_warehouse", feeds_dir)
     src = stream_feed(spark, feeds_dir, "order_headers")
     ok = _full_form("order_purchase_timestamp").isNotNull()
     good = src.where(ok).dropDuplicates()
@@ -113,7 +115,7 @@ def stream_hourly_order_volume(spark: SparkSession, feeds_dir: str, state_dir: s
     running count per hour; each batch's changed hours are appended to an
     update log, and the result is the latest count of every hour.
     """
-    folder = state_dir or stream_state_dir(spark, "hourly_order_volume")
+    folder = state_dir or stream_state_dir(spark, "hourly_order_volume", feeds_dir)
     src = stream_feed(spark, feeds_dir, "order_headers")
     ts = parse_feed_timestamp("order_purchase_timestamp")
     pairs = src.select("order_id", F.date_trunc("hour", ts).alias("window_start")) \
@@ -164,7 +166,7 @@ def stream_daily_revenue(spark: SparkSession, feeds_dir: str, state_dir: str | N
     the payment row; the day totals count each (order row, payment row) pair
     once, so re-sent rows never double count.
     """
-    folder = state_dir or stream_state_dir(spark, "daily_revenue")
+    folder = state_dir or stream_state_dir(spark, "daily_revenue", feeds_dir)
     customers = spark.read.parquet(f"{feeds_dir.rstrip('/')}/customers.parquet") \
         .select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     orders = stream_feed(spark, feeds_dir, "order_headers")
@@ -209,7 +211,7 @@ def stream_customer_order_sessions(spark: SparkSession, feeds_dir: str,
     Parquet sink exactly once; sessions are then cut over the whole sink,
     so a late purchase that bridges two sessions merges them.
     """
-    folder = state_dir or stream_state_dir(spark, "customer_order_sessions")
+    folder = state_dir or stream_state_dir(spark, "customer_order_sessions", feeds_dir)
     src = stream_feed(spark, feeds_dir, "order_headers")
     events = src.select("customer_id", "order_id",
                         parse_feed_timestamp("order_purchase_timestamp").alias("purchase_ts")) \
