@@ -31,8 +31,8 @@ def _translated_products(products: DataFrame, category_translation: DataFrame) -
 def category_sales(order_items: DataFrame, products: DataFrame,
                    category_translation: DataFrame) -> DataFrame:
     """Item price summed per translated source category name."""
-    per_product = order_items.distinct().groupBy("product_id") \
-        .agg(F.sum("price").alias("sales"))
+    lines = order_items.select("order_id", "order_item_id", "product_id", "price").distinct()
+    per_product = lines.groupBy("product_id").agg(F.sum("price").alias("sales"))
     return per_product.join(_translated_products(products, category_translation), "product_id") \
         .groupBy("category_name") \
         .agg(F.sum("sales").cast("decimal(28,2)").alias("total_sales"))
@@ -171,54 +171,19 @@ GROUP BY 1
 """
 
 
-def _pairs_within(baskets: DataFrame) -> DataFrame:
-    """Every unordered pair of different products inside each basket, once per basket."""
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+def basket_product_pairs(order_items: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` product pairs bought together in the most orders, ties by product ids.
 
-
-def basket_product_pairs(order_items: DataFrame, n: int = 100,
-                         large_basket: int = 200) -> DataFrame:
-    """The ``n`` product pairs bought together in the most orders.
-
-    Baskets (the distinct products of an order) up to ``large_basket``
-    products are paired within themselves, a bounded amount of work per
-    order.  Larger baskets are never paired out: they add one to every pair
-    they hold, so for the candidate pairs found in ordinary baskets their
-    contribution is counted by looking the pair's products up in the large
-    baskets' membership.  A pair seen only in large baskets can reach at most
-    as many orders as there are large baskets; when the ``n``-th best count
-    already exceeds that number the answer is exact without them.  Only
-    otherwise are the large baskets' own pairs enumerated as well.
+    A basket is the distinct products of an order; each basket adds one to every
+    pair it holds, so the work grows with the square of basket sizes.
     """
     basket = order_items.select("order_id", "product_id") \
         .where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull()).distinct()
-    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    sized = basket.join(sizes, "order_id")
-    small = sized.where(F.col("_size") <= large_basket).drop("_size")
-    large = sized.where(F.col("_size") > large_basket).drop("_size")
-    counts = _pairs_within(small).groupBy("product_a", "product_b") \
-        .agg(F.count(F.lit(1)).alias("orders"))
-    ranked = [F.col("orders").desc(), F.col("product_a").asc(), F.col("product_b").asc()]
-    large_baskets = large.select("order_id").distinct().count()
-    if large_baskets == 0:
-        return counts.orderBy(*ranked).limit(n)
-    member_a = large.select(F.col("order_id").alias("_big"), F.col("product_id").alias("product_a"))
-    member_b = large.select(F.col("order_id").alias("_big"), F.col("product_id").alias("product_b"))
-    extra = counts.select("product_a", "product_b").join(member_a, "product_a") \
-        .join(member_b, ["_big", "product_b"]).groupBy("product_a", "product_b") \
-        .agg(F.count(F.lit(1)).alias("_extra"))
-    total = counts.join(extra, ["product_a", "product_b"], "left").select(
-        "product_a", "product_b",
-        (F.col("orders") + F.coalesce(F.col("_extra"), F.lit(0))).alias("orders"))
-    top = total.orderBy(*ranked).limit(n)
-    nth = top.agg(F.count(F.lit(1)).alias("k"), F.min("orders").alias("c")).first()
-    if nth["k"] == n and nth["c"] > large_baskets:
-        return top
-    both = _pairs_within(small).unionByName(_pairs_within(large))
-    return both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")) \
-        .orderBy(*ranked).limit(n)
+    a = basket.select("order_id", F.col("product_id").alias("product_a"))
+    b = basket.select("order_id", F.col("product_id").alias("product_b"))
+    return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b")) \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")) \
+        .orderBy(F.col("orders").desc(), "product_a", "product_b").limit(n)
 
 
 BASKET_PRODUCT_PAIRS_SQL = """
@@ -703,3 +668,60 @@ JOIN p ON p.product_id = i.product_id
 JOIN (SELECT DISTINCT * FROM sellers) s ON s.seller_id = i.seller_id
 GROUP BY 1, 2, 3
 """
+
+
+def seller_category_concentration(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per seller, the categories it sells in and the sum of their squared shares of its sales.
+
+    A line counts once per distinct product row that it matches; the products
+    are reduced to a count per category first, so text is never shuffled.
+    """
+    lines = order_items.select("order_id", "order_item_id", "seller_id", "product_id", "price").distinct() \
+        .groupBy("seller_id", "product_id").agg(F.sum("price").alias("sales"))
+    matches = products.distinct().where(F.col("product_category_name").isNotNull()) \
+        .groupBy("product_id", "product_category_name").agg(F.count(F.lit(1)).alias("matches"))
+    per_category = lines.join(matches, "product_id").groupBy("seller_id", "product_category_name") \
+        .agg(F.sum(F.col("sales") * F.col("matches")).alias("sales"))
+    amount = F.col("sales").cast("double")
+    totals = per_category.groupBy("seller_id").agg(
+        F.sort_array(F.collect_list("product_category_name")).alias("categories"),
+        F.sum("sales").cast("decimal(28,2)").alias("total"), F.sum(amount * amount).alias("squares"))
+    total = F.col("total").cast("double")
+    return totals.select("seller_id", "categories", F.col("total").alias("sales"),
+                         F.when(F.col("total") != 0, F.col("squares") / (total * total)).alias("concentration"))
+
+
+SELLER_CATEGORY_CONCENTRATION_SQL = """
+WITH per_category AS (
+    SELECT i.seller_id, p.product_category_name AS category, sum(i.price) AS sales
+    FROM (SELECT DISTINCT * FROM order_items) i
+    JOIN (SELECT DISTINCT * FROM products) p ON p.product_id = i.product_id
+    WHERE p.product_category_name IS NOT NULL
+    GROUP BY ALL
+),
+totals AS (SELECT seller_id, sum(sales) AS total FROM per_category GROUP BY seller_id)
+SELECT seller_id, list(category ORDER BY category) AS categories, CAST(any_value(total) AS DECIMAL(28,2)) AS sales,
+       CASE WHEN any_value(total) <> 0 THEN sum(power(CAST(sales AS DOUBLE) / CAST(total AS DOUBLE), 2)) END
+           AS concentration
+FROM per_category JOIN totals USING (seller_id) GROUP BY seller_id
+"""
+
+
+def review_answer_lag_by_score(order_reviews: DataFrame) -> DataFrame:
+    """Per review score, the reviews and the mean and exact median hours from creation to answer."""
+    lag = F.timestamp_diff("SECOND", parse_feed_timestamp("review_creation_date"),
+                           parse_feed_timestamp("review_answer_timestamp"))
+    return order_reviews.distinct().select("review_score", (lag / 3600).alias("hours")) \
+        .where(F.col("review_score").isNotNull() & F.col("hours").isNotNull()) \
+        .groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"), F.avg("hours").alias("avg_hours"),
+                                     F.median("hours").alias("median_hours"))
+
+
+REVIEW_ANSWER_LAG_BY_SCORE_SQL = f"""
+SELECT review_score, count(*) AS reviews, avg(hours) AS avg_hours, median(hours) AS median_hours
+FROM (SELECT review_score, date_diff('second', {duckdb_timestamp('review_creation_date')},
+                                     {duckdb_timestamp('review_answer_timestamp')}) / 3600 AS hours
+      FROM (SELECT DISTINCT * FROM order_reviews))
+WHERE review_score IS NOT NULL AND hours IS NOT NULL
+GROUP BY review_score
+"""

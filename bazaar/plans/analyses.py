@@ -340,3 +340,12 @@ def freight_by_weight_band(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def cohort_retention_by_state(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
     return customers.cohort_retention_by_state(f["order_headers"], f["customers"])
+
+
+def seller_category_concentration(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.seller_category_concentration(f["order_items"], f["products"])
+
+
+def review_answer_lag_by_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sales.review_answer_lag_by_score(read_feeds(spark, feeds_dir)["order_reviews"])
