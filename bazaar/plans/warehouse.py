@@ -2,17 +2,17 @@
 
 Every job writes into a fresh run folder under the session's output root
 (see :mod:`bazaar.session`) and never deletes anything: a table is replaced
-by writing its new version to a new folder and re-pointing the catalog entry
-(an external table) at it, so readers see either the old or the new version,
-an interrupted run leaves the published warehouse untouched, and a rerun
+by writing its new version to a new folder and re-pointing a catalog entry
+(an external table) at it.  The eleven warehouse tables are replaced as one
+unit, an interrupted run leaves the published warehouse untouched, and a rerun
 produces identical tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ WAREHOUSE_DB = "bazaar_warehouse"
 
 
 class WarehouseLoadError(RuntimeError):
-    """A load was refused because checks failed; nothing was written."""
+    """A load was refused because checks failed; nothing was published."""
 
     def __init__(self, failed: list[tuple[str, int]]):
         self.failed = failed
@@ -46,6 +46,34 @@ def publish_tables(spark: SparkSession, db: str, locations: Mapping[str, str]) -
         spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
 
 
+PUBLISHED = "published_load"
+
+
+def publish_warehouse(spark: SparkSession, db: str, folder: str) -> None:
+    """Make the tables written to ``folder`` the warehouse, as one unit.
+
+    A one-row table names the folder of the published load, and one catalog
+    change moves it, so :func:`published_warehouse` sees all old or all new
+    tables.  The tables of ``db`` for plain SQL are pointed at the new files
+    afterwards, one by one.
+    """
+    spark.createDataFrame([(folder,)], "folder string").write.parquet(f"{folder}/{PUBLISHED}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    if spark.catalog.tableExists(f"{db}.{PUBLISHED}"):
+        spark.sql(f"ALTER TABLE {db}.{PUBLISHED} SET LOCATION '{folder}/{PUBLISHED}'")
+        spark.catalog.refreshTable(f"{db}.{PUBLISHED}")
+    else:
+        spark.catalog.createTable(f"{db}.{PUBLISHED}", path=f"{folder}/{PUBLISHED}", source="parquet")
+    publish_tables(spark, db, {name: f"{folder}/{name}" for name in WAREHOUSE_TABLES})
+
+
+def published_warehouse(spark: SparkSession, db: str = WAREHOUSE_DB) -> dict[str, DataFrame]:
+    """The eleven tables of the published load."""
+    folder = spark.table(f"{db}.{PUBLISHED}").first()["folder"]
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}")
+            for name, (schema, _) in WAREHOUSE_TABLES.items()}
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     locations = {}
     for name, df in tables.items():
@@ -65,7 +93,8 @@ def create_warehouse_schema(spark: SparkSession, feeds_dir: str,
     folder = run_folder(spark, "warehouse")
     empty = {name: spark.createDataFrame([], schema)
              for name, (schema, _) in WAREHOUSE_TABLES.items()}
-    publish_tables(spark, db, write_tables(empty, folder))
+    write_tables(empty, folder)
+    publish_warehouse(spark, db, folder)
     rows = [(name, ",".join(key), len(spark.table(f"{db}.{name}").columns))
             for name, (_, key) in WAREHOUSE_TABLES.items()]
     return spark.createDataFrame(rows, "table_name string, primary_key string, column_count int")
@@ -75,34 +104,47 @@ def load_feeds_into_warehouse(spark: SparkSession, feeds: Mapping[str, DataFrame
                               db: str = WAREHOUSE_DB) -> DataFrame:
     """Full refresh of the warehouse from ``feeds``; raises if any check fails.
 
-    All checks run as one job before anything is written.  The eleven
-    tables are persisted (spilling to local disk as needed) between the
-    checks and the writes: each is built once although the key checks read
-    a fact up to seven times and the writes read it again.
+    The tables are written to a new folder on shared storage and checked
+    there, so each is built once; only a load without violations is published.
     """
-    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
-              for name, df in wh.build_warehouse(feeds).items()}
-    try:
-        results = wh.warehouse_violations(feeds, tables).collect()
-        failed = [(r["check"], r["violations"]) for r in results if r["violations"] > 0]
-        if failed:
-            raise WarehouseLoadError(failed)
-        folder = run_folder(spark, "warehouse")
-        locations = write_tables(tables, folder)
-    finally:
-        for df in tables.values():
-            df.unpersist()
-    publish_tables(spark, db, locations)
+    folder = run_folder(spark, "warehouse")
+    write_tables(wh.build_warehouse(feeds), folder)
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in WAREHOUSE_TABLES}
+    _refuse_violations(wh.warehouse_violations(feeds, tables))
+    publish_warehouse(spark, db, folder)
     return _row_counts(spark, db)
 
 
+def _refuse_violations(checks: DataFrame) -> None:
+    failed = [(r["check"], r["violations"]) for r in checks.where("violations > 0").collect()]
+    if failed:
+        raise WarehouseLoadError(failed)
+
+
 def _row_counts(spark: SparkSession, db: str) -> DataFrame:
-    counts = None
-    for name in WAREHOUSE_TABLES:
-        part = spark.table(f"{db}.{name}").agg(F.count(F.lit(1)).alias("row_count")) \
-            .select(F.lit(name).alias("table_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    return reduce(DataFrame.unionByName, (
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, table in published_warehouse(spark, db).items()))
+
+
+def load_clean_rows(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str,
+                    db: str) -> dict[str, DataFrame]:
+    """Publish a warehouse of the feeds' clean rows; returns these rows.
+
+    Rows that fail a rule go to ``<folder>/quarantine`` with their feed and
+    first failed rule.  The clean feeds are written first, so that the tables
+    and any report are built from one fixed copy.
+    """
+    clean, rejected = wh.quarantine_feeds(feeds)
+    clean_locations = write_tables(clean, f"{folder}/clean_feeds")
+    rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    kept = {f: spark.read.parquet(p) for f, p in clean_locations.items()}
+    write_tables(wh.build_warehouse(kept), folder)
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in WAREHOUSE_TABLES}
+    _refuse_violations(reduce(DataFrame.unionByName, wh.table_violations(tables)))
+    publish_warehouse(spark, db, folder)
+    publish_tables(spark, db, {"quarantine": f"{folder}/quarantine"})
+    return kept
 
 
 def load_warehouse(spark: SparkSession, feeds_dir: str, db: str = WAREHOUSE_DB) -> DataFrame:
@@ -114,16 +156,8 @@ def load_warehouse_quarantine(spark: SparkSession, feeds_dir: str,
                               db: str = WAREHOUSE_DB) -> DataFrame:
     """Load the clean part of the feeds; set failing rows aside with their first failed rule."""
     feeds = read_feeds(spark, feeds_dir)
-    clean, rejected = wh.quarantine_feeds(feeds)
     folder = run_folder(spark, "warehouse")
-    # The clean feeds are written first, so the tables and the report are
-    # built from one fixed copy rather than re-deriving the rules each time.
-    clean_locations = write_tables(clean, f"{folder}/clean_feeds")
-    rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    clean_read = {f: spark.read.parquet(p) for f, p in clean_locations.items()}
-    tables = wh.build_warehouse(clean_read)
-    locations = write_tables(tables, folder)
-    publish_tables(spark, db, {**locations, "quarantine": f"{folder}/quarantine"})
+    clean_read = load_clean_rows(spark, feeds, folder, db)
     quarantined = spark.read.parquet(f"{folder}/quarantine").groupBy("feed") \
         .agg(F.count(F.lit(1)).alias("rows_quarantined"))
     parts = []

@@ -51,12 +51,16 @@ def test_stage_rejects_malformed_lines(spark, tmp_path):
 
 def test_load_refuses_given_tables_and_keeps_previous(spark, small_dir):
     db = "test_refuse"
-    warehouse.create_warehouse_schema(spark, small_dir, db)
+    folder = output_path(spark, "test_refuse_feeds", unique_suffix())
+    for name, df in synth.generate_feeds(spark, 20, 8, 10, 50, seed=3).items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    warehouse.load_feeds_into_warehouse(spark, read_feeds(spark, folder), db)
+    before = {name: sorted(spark.table(f"{db}.{name}").collect()) for name in WAREHOUSE_TABLES}
+    assert len(before["fact_orders"]) == 50
     with pytest.raises(warehouse.WarehouseLoadError) as err:
         warehouse.load_warehouse(spark, small_dir, db)
     assert "fact_reviews.order_id -> fact_orders.order_id" in str(err.value)
-    for name in WAREHOUSE_TABLES:
-        assert spark.table(f"{db}.{name}").count() == 0
+    assert before == {name: sorted(spark.table(f"{db}.{name}").collect()) for name in WAREHOUSE_TABLES}
 
 
 def test_load_accepts_clean_feeds_and_reloads_identically(spark):
