@@ -15,7 +15,7 @@ import pytest
 from bazaar.session import build_session
 
 FEEDS = ("customers", "sellers", "products", "category_translation", "order_headers",
-         "order_items", "order_payments", "order_reviews")
+         "order_items", "order_payments", "order_reviews", "customer_changes", "seller_changes")
 
 
 def data_root() -> str:
