@@ -31,6 +31,9 @@ HINTS = {
     "form": r"\bform\b|newsletter|subscri|sign ?up|log ?in|search|register|contact|share|social|follow|vote|rating|poll",
     "content": r"article|content|\bpost\b|entry|story|\bbody\b|\bmain\b|\btext\b|prose",
 }
+#: Marks of ancestors that seldom hold article text.
+FURNITURE_MARKS = frozenset({f"hint {name}" for name in HINTS if name != "content"}
+                            | {f"in {tag}" for tag in ("nav", "aside", "form", "footer", "button", "label", "dialog")})
 _HINTS = {name: re.compile(pattern) for name, pattern in HINTS.items()}
 _LEGAL = re.compile(r"©|copyright|all rights reserved|privacy policy|terms of (?:use|service)|cookies", re.IGNORECASE)
 
@@ -133,10 +136,10 @@ class _BlockReader(HTMLParser):
             marks.add("sentence")
         if size <= 40 and _LEGAL.search(" ".join(words)):
             marks.add("legal")
-        if "hint content" in marks:
-            marks.discard("hint content")
-            if not any(m.startswith("hint") for m in marks):
-                marks.add("only content hint")
+        holds_content = not marks.isdisjoint({"in article", "in main", "hint content"})
+        marks.discard("hint content")
+        if holds_content and marks.isdisjoint(FURNITURE_MARKS):
+            marks.add("article path without furniture")
         return tuple(sorted(marks))
 
 
