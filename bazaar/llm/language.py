@@ -54,7 +54,7 @@ class Segmenter:
         cuts = []
         for start in range(longest):
             key = np.zeros(len(words), np.uint64)
-            for size in range(1, min(PIECE_BYTES, longest - start) + 1):
+            for size in range(1, min(len(self.pieces), longest - start) + 1):
                 key = (key << np.uint64(8)) | text[:, start + size - 1]
                 known = self.pieces[size - 1]
                 if not len(known):
