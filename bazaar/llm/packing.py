@@ -25,27 +25,43 @@ WEIGHTS = (1.0, 1e-3, 1e-3)
 
 #: The tokenizer never joins characters across a lone space, so the parts encode independently.
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_CACHED_PARTS = 400_000
+_WIDE_SPACE = re.compile(r"\s\s")
+#: Nor does it join a letter with the punctuation after it, but for apostrophes and special tokens (<|...|>).
+_WORD_END = re.compile(r"(?<=[^\W\d_])(?=[^\w\s'])")
+_CACHED_PARTS = 1_000_000
+
+
+def independent_parts(text: str) -> list[str]:
+    """Cut a text before every space that stands alone; the parts join to the text again."""
+    if "\0" in text:
+        return [text]
+    if _WIDE_SPACE.search(text):
+        return _LONE_SPACE.sub("\0 ", text).split("\0")
+    return text.replace(" ", "\0 ").split("\0")
 
 
 class CachedEncoder:
     """Token ids of whole texts, as little-endian bytes, encoding each distinct part once."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known: dict[str, bytes]):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known = known
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [_LONE_SPACE.sub("\0\0 ", text).split("\0\0") if text and "\0" not in text else [text or ""]
-                 for text in texts]
-        if len(self.known) > _CACHED_PARTS:
-            self.known = {}
-        new = [part for part in {p for split in parts for p in split} if part not in self.known]
-        for part, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[part] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, split)) for split in parts]
+        known = self.known
+        if len(known) > _CACHED_PARTS:
+            known.clear()
+        parts = [independent_parts(text or "") for text in texts]
+        new = {part: [part] if "<|" in part else _WORD_END.split(part) for part in set().union(*parts).difference(known)}
+        pieces = list(set().union(*new.values()).difference(known))
+        for piece, coded in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            known[piece] = np.array(coded.ids, "<u4").tobytes()
+        for part, split in new.items():
+            if len(split) > 1:
+                known[part] = b"".join(map(known.__getitem__, split))
+        return [b"".join(map(known.__getitem__, split)) for split in parts]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS,
@@ -56,9 +72,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
     ``length``, ``ids_crc32`` (over little-endian 32-bit ids) and, on request, ``ids``.  All pieces
     of a cut document are full, but for the first.  A null text is empty and yields one piece.
     """
+    # A Python worker loads a broadcast value once, so its tasks share what they add to this one.
+    known = docs.sparkSession.sparkContext.broadcast({})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = CachedEncoder(tokenizer_path)
+        encoder = CachedEncoder(tokenizer_path, known.value)
         end = np.array([END_ID], "<u4").tobytes()
         for block in text_blocks(batches):
             rows = []
