@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -19,7 +20,7 @@ EDGE = 256
 SYMBOLS = 257
 SYMBOL_BITS = 9
 #: Text handled at once when positions are expanded to 64-bit keys.
-STREAM_BYTES = 2 << 20
+STREAM_BYTES = 1 << 19
 
 
 def trie_paths(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -29,16 +30,19 @@ def trie_paths(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    starts = bounds[:-1] + ORDER * np.arange(1, len(texts) + 1)
-    stream = np.full(bounds[-1] + ORDER * len(texts), EDGE, np.int64)
-    positions = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
-    ends = np.zeros(len(positions), bool)
-    ends[bounds[1:] - 1] = True
-    stream[positions[~ends]] = np.frombuffer(b"".join(texts), np.uint8)
-    keys = np.zeros(len(positions), np.int64)
+    gap = bytes(ORDER + 1)
+    stream = np.frombuffer(gap[1:] + gap.join(texts) + gap[:1], np.uint8).astype(np.int64)
+    ends = ORDER + bounds[1:] - 1 + ORDER * np.arange(len(texts))
+    before = (np.append(ORDER - 1, ends[:-1] + ORDER)[:, None] - np.arange(ORDER)).ravel()
+    stream[ends] = EDGE
+    stream[before] = EDGE
+    keys = np.zeros(len(stream) - ORDER, np.int64)
     for back in range(ORDER, -1, -1):
-        keys = (keys << SYMBOL_BITS) | stream[positions - back]
-    return bounds, keys
+        keys <<= SYMBOL_BITS
+        keys |= stream[ORDER - back:len(stream) - back]
+    inside = np.ones(len(stream), bool)
+    inside[before] = False
+    return bounds, keys[inside[ORDER:]]
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
@@ -58,7 +62,7 @@ def _needed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush():
         distinct, count = _merged(keys, counts)
         return pa.RecordBatch.from_arrays(
-            [pa.array([held] * len(distinct), pa.string()), pa.array(distinct), pa.array(count)], ["block", "key", "count"])
+            [pa.array(np.full(len(distinct), held)), pa.array(distinct), pa.array(count)], ["block", "key", "count"])
 
     for batch in text_blocks(batches, block_bytes=STREAM_BYTES):
         blocks = pc.unique(batch.column("block")).to_pylist()
@@ -69,14 +73,16 @@ def _needed_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys, counts = [], []
             held = block
             texts = [t.lower() for t in encoded(part.column("text"))]
-            trained = part.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
+            trained = part.column("training").to_numpy(zero_copy_only=False)
             bounds, paths = trie_paths(texts)
-            word_bounds, ids, words = split_words(texts)
-            for found, ends in ((paths, bounds), (word_keys(words)[ids], word_bounds)):
-                distinct, count = _merged([found], [np.repeat(trained, np.diff(ends))])
-                keys.append(distinct)
-                counts.append(count)
-            if len(keys) > 16:
+            learned = np.repeat(trained, np.diff(bounds))
+            seen, count = np.unique(paths[learned], return_counts=True)
+            unlearned = np.unique(paths[~learned])
+            bounds, ids, words = split_words(texts)
+            uses = np.bincount(ids, np.repeat(trained, np.diff(bounds)), len(words))
+            keys += [seen, unlearned, word_keys(words)]
+            counts += [count, np.zeros(len(unlearned)), uses]
+            if len(keys) > 24:
                 distinct, count = _merged(keys, counts)
                 keys, counts = [distinct], [count]
     if keys:
@@ -114,10 +120,6 @@ def path_scores(counts: DataFrame, scratch: Scratch) -> DataFrame:
     return shorter.select("key", F.log10("chance").alias("value"))
 
 
-def _looked_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return values[np.searchsorted(known, keys)]
-
-
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, block: Column | None = None) -> DataFrame:
     """Score whole texts by a byte model, and by word counts, of the rows where ``training`` holds.
 
@@ -135,9 +137,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, block: C
     scratch = Scratch(spark, "text-scores")
     if block is None:
         block = F.concat_ws("@", "_metadata.file_path", "_metadata.file_block_start")
-    rows = docs.select("doc_id", "text", block.alias("block"), F.coalesce(training, F.lit(False)).alias("training"))
+    rows = docs.select("doc_id", "text", F.xxhash64(block).alias("block"), F.coalesce(training, F.lit(False)).alias("training"))
     needed = scratch.keep(rows.select("text", "block", "training").mapInArrow(
-        _needed_keys, "block string, key long, count long"))
+        _needed_keys, "block long, key long, count long"))
     counts = scratch.keep(needed.groupBy("key").agg(F.sum("count").alias("count")))
     words = counts.where("key < 0")
     paths = path_scores(counts.where("key >= 0"), scratch)
@@ -148,16 +150,17 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, block: C
     answers = needed.select("block", "key").join(values, "key").select("block", "key", "value")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        keys, value = known.column("key").to_numpy(), known.column("value").to_numpy()
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
+        # A block that several tasks listed has a key more than once.
+        keys, first = np.unique(known.column("key").to_numpy(), return_index=True)
+        value = known.column("value").to_numpy()[first]
+        place = pd.Index(keys).get_indexer
         results = []
         for batch in text_blocks(texts.to_batches(), block_bytes=STREAM_BYTES):
             lowered = [t.lower() for t in encoded(batch.column("text"))]
             bounds, found = trie_paths(lowered)
-            total = np.add.reduceat(_looked_up(keys, value, found), bounds[:-1])
+            total = np.add.reduceat(value[place(found)], bounds[:-1])
             bounds, ids, distinct = split_words(lowered)
-            count = _looked_up(keys, value, word_keys(distinct))[ids] if distinct else np.empty(0)
+            count = value[place(word_keys(distinct))][ids] if distinct else np.empty(0)
             n_tokens = np.diff(bounds) + 1
             base = sums_between(np.log10(count + 1), bounds) + np.log10(ends + 1) - n_tokens * np.log10(tokens + kinds + 1)
             results.append(pa.RecordBatch.from_arrays(
