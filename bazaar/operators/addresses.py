@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.timestamps import duckdb_timestamp, parse_feed_timestamp
-from bazaar.operators.orders import VALID_ORDERS_SQL, counted_payments, valid_orders
+from bazaar.operators.orders import VALID_ORDERS_SQL, counted_payments, valid_purchases
 
 ADDRESS = ("zip_code_prefix", "city", "state")
 
@@ -49,7 +49,7 @@ def revenue_by_state_restated(order_payments: DataFrame, order_headers: DataFram
     """
     versions = address_versions(dated_addresses(customer_changes, "customer")).select(
         F.col("id").alias("customer_id"), "state", "valid_from", "valid_to")
-    orders = valid_orders(order_headers, customers).select("order_id", "customer_id", "purchase_ts")
+    orders = valid_purchases(order_headers, customers)
     then = versions.withColumnRenamed("state", "state_then")
     now = versions.where(F.col("valid_to").isNull()).select("customer_id", F.col("state").alias("state_now"))
     during = (F.col("purchase_ts") >= F.col("valid_from")) \

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.operators.orders import counted_payments, valid_orders
+from bazaar.operators.orders import counted_payments, item_lines, valid_purchases
 
 # Relative standard deviation of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
@@ -27,7 +27,7 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_customers_by_month(order_headers: DataFrame,
                                        customers: DataFrame) -> DataFrame:
     """Estimated distinct ordering accounts per purchase month."""
-    return valid_orders(order_headers, customers) \
+    return valid_purchases(order_headers, customers) \
         .groupBy(F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month")) \
         .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"))
 
@@ -35,7 +35,7 @@ def approx_distinct_customers_by_month(order_headers: DataFrame,
 def approx_order_value_quantiles(order_payments: DataFrame, order_headers: DataFrame,
                                  customers: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of paid order value per purchase month."""
-    orders = valid_orders(order_headers, customers).select("order_id", "purchase_ts")
+    orders = valid_purchases(order_headers, customers).select("order_id", "purchase_ts")
     values = counted_payments(order_payments, orders) \
         .groupBy("order_id", F.year("purchase_ts").alias("year"),
                  F.month("purchase_ts").alias("month")) \
@@ -51,7 +51,7 @@ def approx_order_value_quantiles(order_payments: DataFrame, order_headers: DataF
 
 def approx_top_sellers(order_items: DataFrame, phi: float = 0.01) -> DataFrame:
     """Sellers holding at least ``phi`` of all distinct item lines, with their line counts."""
-    per_seller = order_items.distinct().groupBy("seller_id") \
+    per_seller = item_lines(order_items, "seller_id").groupBy("seller_id") \
         .agg(F.count(F.lit(1)).alias("est_lines"))
     # The total is one number, taken from the per-seller counts.
     total = per_seller.agg(F.sum("est_lines")).first()[0] or 0

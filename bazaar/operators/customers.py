@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.ranking import ntile_of, with_global_position
 from bazaar.functions.timestamps import parse_feed_timestamp
 from bazaar.operators.orders import (PERSON_ORDERS_SQL, VALID_ORDERS_SQL, account_months,
-                                     person_orders, valid_orders)
-from bazaar.session import checkpoint_dir
+                                     payment_lines, person_purchases)
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
@@ -118,7 +117,7 @@ FROM totals
 
 def retention_by_person(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Retention counted per person (customer_unique_id) instead of per account."""
-    flags = _repeat_flags(person_orders(order_headers, customers), "customer_unique_id")
+    flags = _repeat_flags(person_purchases(order_headers, customers), "customer_unique_id")
     return flags.agg(F.count(F.lit(1)).alias("total_persons"),
                      F.count_if("repeat").alias("repeat_persons")) \
         .withColumn("retention_rate",
@@ -144,7 +143,7 @@ FROM counts
 
 def cohort_retention(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Active persons per first-purchase month (cohort) and months since it."""
-    person_months = person_orders(order_headers, customers) \
+    person_months = person_purchases(order_headers, customers) \
         .select("customer_unique_id", _month_index().alias("m")).distinct()
     # A person's window holds at most one row per calendar month.
     cohorts = person_months.withColumn(
@@ -184,11 +183,11 @@ FROM g JOIN s USING (cohort) ORDER BY 1, 2
 def _person_value(order_payments: DataFrame, order_headers: DataFrame,
                   customers: DataFrame) -> DataFrame:
     """Per person: distinct orders, paid value, first and last valid purchase."""
-    per_order = person_orders(order_headers, customers) \
+    per_order = person_purchases(order_headers, customers) \
         .groupBy("customer_unique_id", "order_id") \
         .agg(F.min("purchase_ts").alias("first_ts"), F.max("purchase_ts").alias("last_ts"))
     # Pre-aggregate payments to one row per order before joining persons.
-    paid = order_payments.distinct().groupBy("order_id") \
+    paid = payment_lines(order_payments).groupBy("order_id") \
         .agg(F.sum("payment_value").alias("paid"))
     return per_order.join(paid, "order_id", "left") \
         .groupBy("customer_unique_id").agg(
@@ -229,7 +228,7 @@ def churn_flags_at_date(order_headers: DataFrame, customers: DataFrame,
                         as_of: str = DEFAULT_AS_OF, gap_days: int = 180) -> DataFrame:
     """Days since each person's last purchase before ``as_of``, and whether that exceeds ``gap_days``."""
     cutoff = _as_of(as_of)
-    last = person_orders(order_headers, customers).where(F.col("purchase_ts") < cutoff) \
+    last = person_purchases(order_headers, customers).where(F.col("purchase_ts") < cutoff) \
         .groupBy("customer_unique_id").agg(F.max("purchase_ts").alias("last_purchase"))
     days = F.floor(F.timestamp_diff("SECOND", F.col("last_purchase"), cutoff) / 86400).cast("int")
     return last.withColumn("days_since_last", days) \
@@ -260,18 +259,11 @@ def customer_rfm_scores(order_payments: DataFrame, order_headers: DataFrame,
         .cast("int").alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"))
-    checkpoint_dir(pv.sparkSession)
-    pv = pv.checkpoint()
     pid = F.col("customer_unique_id").asc()
-    # Each ordering is positioned separately (each checkpoints its input
-    # once) and the three positions are joined back on the person id.
-    r = with_global_position(pv, [F.col("recency_days").desc(), pid], "_r", total="_n")
-    f = with_global_position(pv.select("customer_unique_id", "frequency"),
-                             [F.col("frequency").asc(), pid], "_f")
-    m = with_global_position(pv.select("customer_unique_id", "monetary"),
-                             [F.col("monetary").asc(), pid], "_m")
-    pv = r.join(f.select("customer_unique_id", "_f"), "customer_unique_id") \
-        .join(m.select("customer_unique_id", "_m"), "customer_unique_id")
+    # Every ordering carries the positions found before it, so nothing is joined back.
+    pv = with_global_position(pv, [F.col("recency_days").desc(), pid], "_r", total="_n")
+    pv = with_global_position(pv, [F.col("frequency").asc(), pid], "_f")
+    pv = with_global_position(pv, [F.col("monetary").asc(), pid], "_m")
     n = F.col("_n")
     return pv.select(
         "customer_unique_id", "recency_days", "frequency", "monetary",
@@ -324,7 +316,7 @@ def previous_in_sequence(events: DataFrame, group: str, ts: str, tie: str) -> Da
 
 def repeat_purchase_intervals(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Each repeat purchase of a person with the preceding order and days since it."""
-    purchases = person_orders(order_headers, customers) \
+    purchases = person_purchases(order_headers, customers) \
         .select("customer_unique_id", "order_id", "purchase_ts").distinct()
     chained = previous_in_sequence(purchases, "customer_unique_id", "purchase_ts", "order_id")
     return chained.where(F.col("prev_order_id").isNotNull()).select(
@@ -357,13 +349,13 @@ def cohort_revenue(order_payments: DataFrame, order_headers: DataFrame,
     Payments are summed per order before meeting persons, and each order's
     payments count once per person it belongs to.
     """
-    per_order = person_orders(order_headers, customers) \
+    per_order = person_purchases(order_headers, customers) \
         .groupBy("customer_unique_id", "order_id") \
         .agg(F.min("purchase_ts").alias("ts")) \
         .withColumn("m", _month_index("ts"))
     per_order = per_order.withColumn(
         "cohort", F.min("m").over(Window.partitionBy("customer_unique_id")))
-    paid = order_payments.distinct().groupBy("order_id") \
+    paid = payment_lines(order_payments).groupBy("order_id") \
         .agg(F.sum("payment_value").alias("paid"))
     grid = per_order.join(paid, "order_id").groupBy(
         "cohort", (F.col("m") - F.col("cohort")).alias("month_offset")).agg(
@@ -407,7 +399,7 @@ def cohort_retention_by_state(order_headers: DataFrame, customers: DataFrame) ->
     each (person, account) pair to its earliest purchase, so a person with
     very many orders is combined map-side, never sorted in one window.
     """
-    po = person_orders(order_headers, customers)
+    po = person_purchases(order_headers, customers)
     earliest = po.groupBy("customer_unique_id", "customer_id") \
         .agg(F.min("purchase_ts").alias("_ts"))
     states = customers.select("customer_id", "customer_state") \

@@ -47,6 +47,23 @@ def _dated(orders: DataFrame) -> DataFrame:
                         & F.col("estimate_ts").isNotNull())
 
 
+def valid_purchases(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """``order_id``, ``customer_id`` and ``purchase_ts`` of valid orders, for analyses that need no more.
+
+    Rows of one order are copies, so these columns tell orders apart, and the
+    others are neither read nor shuffled, but for the two whose text must parse.
+    """
+    return _purchases(order_headers, "order_id").join(known_accounts(customers), "customer_id", "left_semi")
+
+
+def _purchases(order_headers: DataFrame, *columns: str) -> DataFrame:
+    times = order_headers.select(
+        *columns, "customer_id", parse_feed_timestamp("order_purchase_timestamp").alias("purchase_ts"),
+        parse_feed_timestamp("order_approved_at").alias("approved_ts"),
+        parse_feed_timestamp("order_estimated_delivery_date").alias("estimate_ts"))
+    return _dated(times).select(*columns, "customer_id", "purchase_ts").distinct()
+
+
 def known_accounts(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id").where(F.col("customer_id").isNotNull())
 
@@ -57,11 +74,7 @@ def account_months(order_headers: DataFrame, customers: DataFrame, month: Column
     Orders are reduced to one row per account and month before the join, so
     an account with many orders is as small as any other there.
     """
-    months = order_headers.select(
-        "customer_id", parse_feed_timestamp("order_purchase_timestamp").alias("purchase_ts"),
-        parse_feed_timestamp("order_approved_at").alias("approved_ts"),
-        parse_feed_timestamp("order_estimated_delivery_date").alias("estimate_ts"))
-    return _dated(months).select("customer_id", month.alias("month")).distinct() \
+    return _purchases(order_headers).select("customer_id", month.alias("month")).distinct() \
         .join(known_accounts(customers), "customer_id", "left_semi")
 
 
@@ -81,9 +94,32 @@ def person_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     return _dated(parsed_orders(order_headers)).join(account_persons(customers), "customer_id")
 
 
-def counted_payments(order_payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct payment rows, once per valid order row with their order_id."""
-    return order_payments.distinct().join(orders, "order_id", "inner")
+def person_purchases(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """As :func:`person_orders`, with the columns of :func:`valid_purchases` only."""
+    return _purchases(order_headers, "order_id").join(account_persons(customers), "customer_id")
+
+
+def payment_lines(order_payments: DataFrame, *columns: str) -> DataFrame:
+    """Each payment once, with its value and the named columns; rows of one payment are copies."""
+    return order_payments.select("order_id", "payment_sequential", "payment_value", *columns).distinct()
+
+
+def item_lines(order_items: DataFrame, *columns: str) -> DataFrame:
+    """Each order line once, with the named columns; rows of one line are copies."""
+    return order_items.select("order_id", "order_item_id", *columns).distinct()
+
+
+def distinct_reviews(order_reviews: DataFrame) -> DataFrame:
+    """Distinct review rows without their texts, which a digest of each stands for."""
+    return order_reviews.select(
+        "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp",
+        F.xxhash64("review_comment_title").alias("_title"),
+        F.xxhash64("review_comment_message").alias("_message")).distinct().drop("_title", "_message")
+
+
+def counted_payments(order_payments: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
+    """Each payment's value and the named columns, once per valid order row with its order_id."""
+    return payment_lines(order_payments, *columns).join(orders, "order_id", "inner")
 
 
 # DuckDB text of the same valid-orders rule, for the independent SQL that sits

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.timestamps import month_start
-from bazaar.operators.orders import VALID_ORDERS_SQL, counted_payments, valid_orders
+from bazaar.operators.orders import (
+    VALID_ORDERS_SQL, counted_payments, distinct_reviews, valid_orders, valid_purchases)
 
 
 def _month_cols(ts: str = "purchase_ts") -> dict:
@@ -24,10 +25,10 @@ def _month_cols(ts: str = "purchase_ts") -> dict:
 
 
 def paid_by_order_month(order_payments: DataFrame, order_headers: DataFrame,
-                        customers: DataFrame) -> DataFrame:
-    """Counted payment rows with the purchase year and month of their order."""
-    orders = valid_orders(order_headers, customers).select("order_id", "purchase_ts")
-    return counted_payments(order_payments, orders).withColumns(_month_cols())
+                        customers: DataFrame, *columns: str) -> DataFrame:
+    """Counted payments, with the named columns and the purchase year and month of their order."""
+    orders = valid_purchases(order_headers, customers).select("order_id", "purchase_ts")
+    return counted_payments(order_payments, orders, *columns).withColumns(_month_cols())
 
 
 def monthly_revenue(order_payments: DataFrame, order_headers: DataFrame,
@@ -51,7 +52,7 @@ GROUP BY 1, 2 ORDER BY 1, 2
 def monthly_revenue_report(order_payments: DataFrame, order_headers: DataFrame,
                            customers: DataFrame) -> DataFrame:
     """Monthly revenue keyed by the first day of the month, ascending."""
-    orders = valid_orders(order_headers, customers).select("order_id", "purchase_ts")
+    orders = valid_purchases(order_headers, customers).select("order_id", "purchase_ts")
     return counted_payments(order_payments, orders) \
         .groupBy(month_start("purchase_ts").alias("month")) \
         .agg(F.sum("payment_value").alias("payment_value")) \
@@ -131,7 +132,7 @@ ORDER BY a.year, a.month
 def payment_mix_by_month(order_payments: DataFrame, order_headers: DataFrame,
                          customers: DataFrame) -> DataFrame:
     """Payments and value per purchase month and method, with the method's share of the month."""
-    mix = paid_by_order_month(order_payments, order_headers, customers) \
+    mix = paid_by_order_month(order_payments, order_headers, customers, "payment_type") \
         .groupBy("year", "month", "payment_type") \
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("value"))
     month_total = F.sum("value").over(Window.partitionBy("year", "month"))
@@ -211,8 +212,8 @@ def payment_installments_by_type(order_payments: DataFrame, order_headers: DataF
     installment.  Payments with no installment count are counted but left out
     of the installment figures.
     """
-    orders = valid_orders(order_headers, customers).select("order_id")
-    paid = counted_payments(order_payments, orders)
+    orders = valid_purchases(order_headers, customers).select("order_id")
+    paid = counted_payments(order_payments, orders, "payment_type", "payment_installments")
     spread = F.col("payment_installments") > 1
     by_type = paid.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payments"),
@@ -263,7 +264,7 @@ def late_delivery_review_impact(order_headers: DataFrame, customers: DataFrame,
         (F.col("order_status") == "delivered") & F.col("delivered_ts").isNotNull()).select(
         "order_id", F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month"),
         (F.col("delivered_ts") > F.col("estimate_ts")).alias("_late"))
-    scores = order_reviews.distinct().where(F.col("review_score").isNotNull()) \
+    scores = distinct_reviews(order_reviews).where(F.col("review_score").isNotNull()) \
         .groupBy("order_id").agg(F.sum("review_score").alias("_s"),
                                  F.count(F.lit(1)).alias("_n"))
     late, on_time = F.col("_late"), ~F.col("_late")

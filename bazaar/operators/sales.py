@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.ranking import rank_by, top_k_per_group
 from bazaar.functions.timestamps import duckdb_timestamp, parse_feed_timestamp
-from bazaar.operators.orders import PERSON_ORDERS_SQL, VALID_ORDERS_SQL, person_orders, valid_orders
+from bazaar.operators.orders import (
+    PERSON_ORDERS_SQL, VALID_ORDERS_SQL, distinct_reviews, item_lines, payment_lines, person_purchases,
+    valid_orders, valid_purchases)
 
 
 def _translated_products(products: DataFrame, category_translation: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def _translated_products(products: DataFrame, category_translation: DataFrame) -
 def category_sales(order_items: DataFrame, products: DataFrame,
                    category_translation: DataFrame) -> DataFrame:
     """Item price summed per translated source category name."""
-    lines = order_items.select("order_id", "order_item_id", "product_id", "price").distinct()
+    lines = item_lines(order_items, "product_id", "price")
     per_product = lines.groupBy("product_id").agg(F.sum("price").alias("sales"))
     return per_product.join(_translated_products(products, category_translation), "product_id") \
         .groupBy("category_name") \
@@ -77,7 +79,7 @@ FROM cs ORDER BY total_sales DESC, category_name LIMIT 5
 
 def order_totals(order_items: DataFrame) -> DataFrame:
     """Each order's basket value: total price, total freight and their sum."""
-    return order_items.distinct().groupBy("order_id").agg(
+    return item_lines(order_items, "price", "freight_value").groupBy("order_id").agg(
         F.sum("price").alias("price"), F.sum("freight_value").alias("freight_value")) \
         .withColumn("total_value", F.col("price") + F.col("freight_value"))
 
@@ -92,7 +94,7 @@ FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id
 
 def seller_revenue_ranking(order_items: DataFrame) -> DataFrame:
     """Every seller's lines, sales and freight, ranked by sales (ties share a rank)."""
-    per_seller = order_items.distinct().groupBy("seller_id").agg(
+    per_seller = item_lines(order_items, "seller_id", "price", "freight_value").groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("sales"),
         F.sum("freight_value").alias("freight"))
     return rank_by(per_seller, "sales", "seller_id", "sales_rank") \
@@ -114,7 +116,7 @@ FROM s
 def top_products_per_category(order_items: DataFrame, products: DataFrame,
                               k: int = 3) -> DataFrame:
     """The ``k`` best-selling products of each source category (null category left out)."""
-    per_product = order_items.distinct().groupBy("product_id").agg(F.sum("price").alias("sales"))
+    per_product = item_lines(order_items, "product_id", "price").groupBy("product_id").agg(F.sum("price").alias("sales"))
     cats = products.distinct().select("product_id", "product_category_name") \
         .where(F.col("product_category_name").isNotNull())
     sales = per_product.join(cats, "product_id") \
@@ -145,7 +147,7 @@ FROM r WHERE rn <= 3
 
 def freight_ratio_by_category(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Freight relative to item price per source category (null category its own group)."""
-    per_product = order_items.distinct().groupBy("product_id").agg(
+    per_product = item_lines(order_items, "product_id", "price", "freight_value").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight"))
     cats = products.distinct().select("product_id", "product_category_name")
@@ -196,9 +198,9 @@ GROUP BY 1, 2 ORDER BY orders DESC, product_a, product_b LIMIT 100
 
 def payment_item_reconciliation(order_items: DataFrame, order_payments: DataFrame) -> DataFrame:
     """Paid value against item value (price plus freight) per order."""
-    items = order_items.distinct().groupBy("order_id").agg(
+    items = item_lines(order_items, "price", "freight_value").groupBy("order_id").agg(
         F.sum(F.col("price") + F.col("freight_value")).alias("items_value"))
-    paid = order_payments.distinct().groupBy("order_id").agg(
+    paid = payment_lines(order_payments).groupBy("order_id").agg(
         F.sum("payment_value").alias("paid_value"))
     both = items.join(paid, "order_id", "full_outer")
     return both.select(
@@ -258,11 +260,11 @@ SELECT * FROM f WHERE NOT (has_items AND has_payments AND has_review)
 def review_score_by_category(order_reviews: DataFrame, order_items: DataFrame,
                              products: DataFrame) -> DataFrame:
     """Mean review score and share of 1-2 scores per category bought in the reviewed orders."""
-    order_cats = order_items.distinct().select("order_id", "product_id") \
+    order_cats = order_items.select("order_id", "product_id").distinct() \
         .join(products.distinct().select("product_id", "product_category_name"), "product_id") \
         .where(F.col("product_category_name").isNotNull()) \
         .select("order_id", "product_category_name").distinct()
-    reviews = order_reviews.distinct().where(F.col("review_score").isNotNull()) \
+    reviews = distinct_reviews(order_reviews).where(F.col("review_score").isNotNull()) \
         .select("order_id", "review_score")
     return reviews.join(order_cats, "order_id").groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -293,9 +295,9 @@ def sales_rollup_by_month_category(order_items: DataFrame, products: DataFrame,
     Lines are reduced to (year, month, product) sums before the catalogue
     join, and the roll-up runs over the small (year, month, category) table.
     """
-    orders = valid_orders(order_headers, customers).select(
+    orders = valid_purchases(order_headers, customers).select(
         "order_id", F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month"))
-    per_product = order_items.distinct().join(orders, "order_id") \
+    per_product = item_lines(order_items, "product_id", "price").join(orders, "order_id") \
         .groupBy("year", "month", "product_id").agg(F.sum("price").alias("sales"))
     cats = products.distinct().select("product_id", "product_category_name")
     base = per_product.join(cats, "product_id") \
@@ -327,8 +329,8 @@ FROM b GROUP BY ROLLUP (year, month, product_category_name)
 def seller_customer_state_flows(order_items: DataFrame, sellers: DataFrame,
                                 order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Item lines and sales between each seller state and customer state."""
-    orders = valid_orders(order_headers, customers).select("order_id", "customer_id")
-    per_pair = order_items.distinct().join(orders, "order_id") \
+    orders = valid_purchases(order_headers, customers).select("order_id", "customer_id")
+    per_pair = item_lines(order_items, "seller_id", "price").join(orders, "order_id") \
         .groupBy("seller_id", "customer_id") \
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("sales"))
     seller_states = sellers.distinct().select(
@@ -357,10 +359,10 @@ def seller_scorecard(order_items: DataFrame, order_headers: DataFrame, customers
     """Per seller: orders served, sales, mean review score and on-time delivery share."""
     valid = valid_orders(order_headers, customers)
     order_ids = valid.select("order_id").distinct()
-    lines = order_items.distinct().join(order_ids, "order_id", "left_semi")
+    lines = item_lines(order_items, "seller_id", "price").join(order_ids, "order_id", "left_semi")
     seller_orders = lines.select("seller_id", "order_id").distinct()
     sales = lines.groupBy("seller_id").agg(F.sum("price").alias("sales"))
-    reviews = order_reviews.distinct().where(F.col("review_score").isNotNull()) \
+    reviews = distinct_reviews(order_reviews).where(F.col("review_score").isNotNull()) \
         .select("order_id", "review_score")
     # Review scores are averaged through per-order sums, so a seller's
     # reviews are never gathered row by row.
@@ -408,7 +410,7 @@ FROM cnt JOIN sales USING (seller_id) LEFT JOIN rv USING (seller_id) LEFT JOIN o
 
 def review_response_times(order_reviews: DataFrame) -> DataFrame:
     """Per month of review creation: reviews, mean and longest answer time in hours."""
-    r = order_reviews.distinct().withColumns({
+    r = distinct_reviews(order_reviews).withColumns({
         "_c": parse_feed_timestamp("review_creation_date"),
         "_a": parse_feed_timestamp("review_answer_timestamp"),
     }).where(F.col("_c").isNotNull() & F.col("_a").isNotNull())
@@ -447,9 +449,9 @@ def seller_monthly_sales_growth(order_items: DataFrame, order_headers: DataFrame
     for a seller holding most of the lines.  ``growth`` is NULL for a seller's
     first month and when the previous month sold nothing.
     """
-    orders = valid_orders(order_headers, customers).select(
+    orders = valid_purchases(order_headers, customers).select(
         "order_id", F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month"))
-    per_order = order_items.distinct().where(F.col("seller_id").isNotNull()) \
+    per_order = item_lines(order_items, "seller_id", "price").where(F.col("seller_id").isNotNull()) \
         .groupBy("order_id", "seller_id") \
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("sales"))
     monthly = per_order.join(orders, "order_id") \
@@ -570,7 +572,7 @@ def seller_repeat_buyers(order_items: DataFrame, order_headers: DataFrame,
     holding a large share of lines is spread over many tasks until the last,
     already-combined, per-seller sum.
     """
-    buyers = person_orders(order_headers, customers).select("order_id", "customer_unique_id")
+    buyers = person_purchases(order_headers, customers).select("order_id", "customer_unique_id")
     lines = order_items.select("order_id", "seller_id") \
         .where(F.col("seller_id").isNotNull()).distinct()
     per_buyer = lines.join(buyers, "order_id") \
@@ -625,7 +627,8 @@ def freight_by_weight_band(order_items: DataFrame, products: DataFrame,
     seller) before meeting the catalogue and the seller list, whose repeated
     rows keep their multiplicity as in the other catalogue joins.
     """
-    per_pair = order_items.distinct().groupBy("product_id", "seller_id").agg(
+    per_pair = item_lines(order_items, "product_id", "seller_id", "price", "freight_value") \
+        .groupBy("product_id", "seller_id").agg(
         F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_price"),
         F.sum("freight_value").alias("_freight"))
     lower, upper = _weight_band("product_weight_g")
@@ -711,7 +714,7 @@ def review_answer_lag_by_score(order_reviews: DataFrame) -> DataFrame:
     """Per review score, the reviews and the mean and exact median hours from creation to answer."""
     lag = F.timestamp_diff("SECOND", parse_feed_timestamp("review_creation_date"),
                            parse_feed_timestamp("review_answer_timestamp"))
-    return order_reviews.distinct().select("review_score", (lag / 3600).alias("hours")) \
+    return distinct_reviews(order_reviews).select("review_score", (lag / 3600).alias("hours")) \
         .where(F.col("review_score").isNotNull() & F.col("hours").isNotNull()) \
         .groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"), F.avg("hours").alias("avg_hours"),
                                      F.median("hours").alias("median_hours"))
