@@ -5,7 +5,10 @@ Two ``customer_unique_id`` values are the same person when some
 connected components on the bipartite account/person graph, computed with
 min-label propagation plus pointer jumping:
 
-1. every person id starts labelled with itself;
+Only accounts that occur with two persons or more link anything, so the
+rounds run over these alone; every other person is its own component.
+
+1. every linked person id starts labelled with itself;
 2. each account takes the smallest label among its persons, and each person
    the smallest label among its accounts (two grouped minimums);
 3. each label is replaced by its own label (pointer jumping), which halves
@@ -32,10 +35,13 @@ def identity_components(customers: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     links = customers.select("customer_id", "customer_unique_id") \
         .where(F.col("customer_id").isNotNull() & F.col("customer_unique_id").isNotNull()) \
-        .distinct().checkpoint()
+        .distinct()
+    linking = links.groupBy("customer_id").count().where("count > 1").select("customer_id")
+    links = links.join(linking, "customer_id", "left_semi").checkpoint()
     persons = customers.select("customer_unique_id") \
         .where(F.col("customer_unique_id").isNotNull()).distinct()
-    labels = persons.withColumn("label", F.col("customer_unique_id")).checkpoint()
+    labels = links.select("customer_unique_id").distinct() \
+        .withColumn("label", F.col("customer_unique_id")).checkpoint()
     while True:
         account_min = links.join(labels, "customer_unique_id") \
             .groupBy("customer_id").agg(F.min("label").alias("m"))
@@ -55,6 +61,8 @@ def identity_components(customers: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    labels = persons.join(labels, "customer_unique_id", "left") \
+        .withColumn("label", F.coalesce("label", "customer_unique_id"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "customer_unique_id", F.col("label").alias("component_id"), "component_size")
