@@ -93,9 +93,9 @@ def path_scores(counts: DataFrame, scratch: Scratch) -> DataFrame:
     """log10 probability of every trie path ``(key, count)``, blended over all context lengths.
 
     A context that was seen ``total`` times with ``kinds`` different symbols gives a seen symbol
-    count / (total + kinds), and escapes with kinds / (total + kinds) to the context one byte
-    shorter.  Symbols that it has seen are excluded there: the shorter context's probabilities are
-    divided by what is left without them.  Below the empty context all symbols are equally likely.
+    (count - 1/2) / total, and escapes with kinds / (2 total) to the context one byte shorter.
+    Symbols that it has seen are excluded there: the shorter context's probabilities are divided by
+    what is left without them.  Below the empty context all symbols are equally likely.
     """
     shorter = None
     for order in range(ORDER + 1):
@@ -112,10 +112,9 @@ def path_scores(counts: DataFrame, scratch: Scratch) -> DataFrame:
         paths = (paths.withColumn("total", F.sum("count").over(context))
                  .withColumn("kinds", F.count_if(seen).over(context))
                  .withColumn("excluded", F.sum(F.when(seen, F.col("lower")).otherwise(0.0)).over(context)))
-        weight = F.col("total") + F.col("kinds")
         left = F.greatest(1 - F.col("excluded"), F.lit(1e-9))
-        chance = (F.when(F.col("total") == 0, F.col("lower")).when(seen, F.col("count") / weight)
-                  .otherwise(F.col("kinds") / weight * F.col("lower") / left))
+        chance = (F.when(F.col("total") == 0, F.col("lower")).when(seen, (F.col("count") - 0.5) / F.col("total"))
+                  .otherwise(F.col("kinds") / (2 * F.col("total")) * F.col("lower") / left))
         shorter = scratch.keep(paths.select("key", chance.alias("chance")))
     return shorter.select("key", F.log10("chance").alias("value"))
 
