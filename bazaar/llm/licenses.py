@@ -29,6 +29,14 @@ NOTICES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
 }
 
+#: One-line grants, of which all words must stand: a mere mention of a license, or a sibling of it, isn't a grant.
+GRANTS = {f"under the {words}": label for name, label in {
+    "gnu general public license": "gpl", "gnu gpl": "gpl", "gpl": "gpl", "gplv2": "gpl", "gplv3": "gpl",
+    "gnu lesser general public license": "lgpl", "gnu lgpl": "lgpl", "lgpl": "lgpl",
+    "gnu affero general public license": "agpl", "gnu agpl": "agpl", "agpl": "agpl",
+    "mozilla public license": "mpl-2", "bsd license": "bsd",
+}.items() for words in (name, f"terms of the {name}")}
+
 #: Share of a notice's k-grams that a merged diagonal must hold.
 MIN_COVERAGE = 0.6
 #: Diagonals up to so many words apart are one span with insertions or deletions.
@@ -46,28 +54,32 @@ def words_of(text: str):
 
 def template_grams(spark: SparkSession) -> DataFrame:
     """All k-grams of all templates with their positions, and one entry that every text matches."""
-    templates = [(text, label, text in PHRASES) for text, label in (PHRASES | NOTICES).items()]
+    templates = [(text, label, text in PHRASES, text not in NOTICES)
+                 for text, label in (PHRASES | NOTICES | GRANTS).items()]
     listed = F.array(*(F.struct(F.lit(i).alias("template"), F.lit(text).alias("text"), F.lit(label).alias("label"),
-                                F.lit(exact).alias("exact")) for i, (text, label, exact) in enumerate(templates)))
+                                F.lit(phrase).alias("phrase"), F.lit(exact).alias("exact"))
+                       for i, (text, label, phrase, exact) in enumerate(templates)))
     words = spark.range(1).select(F.inline(listed)).withColumn("words", F.split("text", " "))
     grams = words.withColumn("n_grams", F.size("words") - GRAM + 1).withColumn(
         "position", F.explode(F.sequence(F.lit(0), F.col("n_grams") - 1))).select(
-        "template", "label", "exact", "n_grams", "position", F.slice("words", F.col("position") + 1, GRAM).alias("gram"))
+        "template", "label", "phrase", "exact", "n_grams", "position",
+        F.slice("words", F.col("position") + 1, GRAM).alias("gram"))
     none = spark.range(1).select(
-        F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"),
+        F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("phrase"),
+        F.lit(False).alias("exact"),
         F.lit(0).alias("n_grams"), F.lit(0).alias("position"), F.array().cast("array<string>").alias("gram"))
     return grams.unionByName(none).withColumn("hash", F.xxhash64("gram"))
 
 
 def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Spans of every text that repeat a license phrase or notice.
+    """Spans of every text that repeat a license phrase, grant or notice.
 
     The hashes of all three-word windows of a text are joined with the fixed list of template
     windows; a hit votes for the diagonal (text position minus template position) that it lies
-    on.  Phrases need a whole diagonal.  For notices, neighbouring diagonals are merged and must
+    on.  Phrases and grants need a whole diagonal.  For notices, neighbouring diagonals are merged and must
     hold 60% of the windows.  Hits are verified word by word.
 
-    Returns ``row_id``, ``doc_id``, ``n_words``, and per span ``label``, ``exact``, ``start``
+    Returns ``row_id``, ``doc_id``, ``n_words``, and per span ``label``, ``phrase``, ``start``
     and ``coverage``; a text without spans has one row with a null label.  A null text is empty.
     """
     hashes = F.transform(F.sequence(F.lit(0), F.size("words") - GRAM),
@@ -79,9 +91,9 @@ def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     same = F.when(F.col("template") < 0, F.col("at") == F.greatest(F.size("words") - GRAM + 1, F.lit(0))).otherwise(
         F.slice("words", F.col("at") + 1, GRAM) == F.col("gram"))
     hits = windows.join(F.broadcast(template_grams(spark)), "hash").where(same).select(
-        "row_id", "doc_id", "template", "label", "exact", "n_grams", (F.col("at") - F.col("position")).alias("start"),
+        "row_id", "doc_id", "template", "label", "phrase", "exact", "n_grams", (F.col("at") - F.col("position")).alias("start"),
         F.when(F.col("template") < 0, F.size("words")).cast("long").alias("n_words")).repartition("row_id")
-    keys = ["row_id", "doc_id", "template", "label", "exact", "n_grams"]
+    keys = ["row_id", "doc_id", "template", "label", "phrase", "exact", "n_grams"]
     diagonals = hits.groupBy(*keys, "start").agg(F.count("*").alias("votes"), F.max("n_words").alias("n_words"))
     along = Window.partitionBy("row_id", "template").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -1 << 30).over(along) > MERGE_WORDS)
@@ -91,17 +103,17 @@ def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     coverage = F.when(F.col("template") >= 0, F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
     enough = F.when(F.col("exact"), 1.0).otherwise(MIN_COVERAGE)
     return merged.withColumn("coverage", coverage).where((F.col("template") < 0) | (F.col("coverage") >= enough)).select(
-        "row_id", "doc_id", "n_words", "label", "exact", "start", "coverage")
+        "row_id", "doc_id", "n_words", "label", "phrase", "start", "coverage")
 
 
 def license_labels(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: word count, places of the license phrases, and all license labels.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the short phrases alone;
-    ``labels`` adds those of notices; ``score`` is the best coverage, 0 without any.
+    ``labels`` adds those of grants and notices; ``score`` is the best coverage, 0 without any.
     """
     spans = license_spans(spark, docs)
-    phrase = F.col("exact") & F.col("label").isNotNull()
+    phrase = F.col("phrase")
 
     def joined(label):
         return F.concat_ws(",", F.sort_array(F.collect_set(label)))

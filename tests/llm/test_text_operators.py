@@ -177,6 +177,19 @@ def test_licenses_equal_a_plain_search(spark, empty):
     assert licenses.license_labels(spark, empty).count() == 0
 
 
+def test_one_line_grants_are_labelled(spark):
+    # Made-up lines that grant or only mention a license.
+    lines = {"This work is licensed under the GNU General Public License, version 3.": "gpl",
+             "Released under the terms of the GNU General Public License.": "gpl",
+             "Licensed under the GNU Lesser General Public License.": "lgpl",
+             "Licensed under the Mozilla Public License 2.0.": "mpl-2",
+             "We compared the GNU General Public License with others.": ""}
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.license_labels(spark, frame).collect()}
+    assert [got[i]["labels"] for i in range(len(lines))] == list(lines.values())
+    assert all(got[i]["base_labels"] == "" and got[i]["n_base"] == 0 for i in got)
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     rng = random.Random(5)
     # Made-up languages that favour different letters.
