@@ -13,7 +13,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening sentences of public license notices; a close variant is enough.
+#: Opening sentences of public license notices; a close variant is enough.  Labels in FAMILIES stand for siblings.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files to deal in the software without restriction": "mit",
@@ -22,11 +22,11 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met": "bsd",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-    "general public license as published by the free software foundation": "gpl",
+    "general public license as published by the free software foundation": "gnu",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2",
-    "this work is licensed under a creative commons attribution noncommercial": "cc-by-nc",
-    "this work is licensed under a creative commons attribution sharealike": "cc-by-sa",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this work is licensed under a creative commons attribution noncommercial": "cc",
+    "this work is licensed under a creative commons attribution sharealike": "cc",
+    "this work is licensed under a creative commons attribution 4 0 international license": "cc",
 }
 
 #: One-line grants, of which all words must stand: a mere mention of a license, or a sibling of it, isn't a grant.
@@ -35,7 +35,18 @@ GRANTS = {f"under the {words}": label for name, label in {
     "gnu lesser general public license": "lgpl", "gnu lgpl": "lgpl", "lgpl": "lgpl",
     "gnu affero general public license": "agpl", "gnu agpl": "agpl", "agpl": "agpl",
     "mozilla public license": "mpl-2", "bsd license": "bsd",
-}.items() for words in (name, f"terms of the {name}")}
+}.items() for words in (name, f"terms of the {name}")} | {
+    f"under {words}{name}": "cc" for name in ("creative commons attribution", "cc by")
+    for words in ("", "a ", "the ", "the terms of the ")}
+
+#: Licenses whose notices differ in a few words only: what names one, and the label's parts.
+FAMILIES = {
+    "cc": (r"\b(attribution|(cc|commons) by)( (non ?commercial|nc|share ?alike|sa|no ?deriv[a-z]*( works?)?|nd)\b)*",
+           "cc-by", {"nc|commercial": "-nc", "nd|deriv": "-nd", "sa|share": "-sa"}, ""),
+    "gnu": (r"^.*?(general public|gpl|$)", "", {"(lesser|library) general|lgpl": "l", "affero general|agpl": "a"}, "gpl"),
+}
+#: So many words from the first hit of a notice on are searched for the name.
+NAME_WORDS = 40
 
 #: Share of a notice's k-grams that a merged diagonal must hold.
 MIN_COVERAGE = 0.6
@@ -52,6 +63,22 @@ def words_of(text: str):
     return F.array_remove(F.split(lowered, NOT_WORD), "")
 
 
+def family_name(words):
+    """Per hit, the words that name a license of the template's family, null for other templates."""
+    ahead = F.array_join(F.slice(words, F.col("at") + 1, NAME_WORDS), " ")
+    return F.coalesce(*(F.when(F.col("label") == family, F.regexp_extract(ahead, pattern, 0))
+                        for family, (pattern, *_) in FAMILIES.items()))
+
+
+def sibling_label(label, name):
+    """The label itself or, for a family, that of the sibling named; null if none is."""
+    for family, (_, start, parts, end) in FAMILIES.items():
+        added = (F.when(name.rlike(word), part).otherwise("") for word, part in parts.items())
+        sibling = F.when(name != "", F.concat(F.lit(start), *added, F.lit(end)))
+        label = F.when(F.col("label") == family, sibling).otherwise(label)
+    return label
+
+
 def template_grams(spark: SparkSession) -> DataFrame:
     """All k-grams of all templates with their positions, and one entry that every text matches."""
     templates = [(text, label, text in PHRASES, text not in NOTICES)
@@ -77,7 +104,8 @@ def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The hashes of all three-word windows of a text are joined with the fixed list of template
     windows; a hit votes for the diagonal (text position minus template position) that it lies
     on.  Phrases and grants need a whole diagonal.  For notices, neighbouring diagonals are merged and must
-    hold 60% of the windows.  Hits are verified word by word.
+    hold 60% of the windows.  Hits are verified word by word.  Where sibling licenses share most of
+    a notice, the label is that of the sibling named from the first hit on.
 
     Returns ``row_id``, ``doc_id``, ``n_words``, and per span ``label``, ``phrase``, ``start``
     and ``coverage``; a text without spans has one row with a null label.  A null text is empty.
@@ -91,18 +119,24 @@ def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     same = F.when(F.col("template") < 0, F.col("at") == F.greatest(F.size("words") - GRAM + 1, F.lit(0))).otherwise(
         F.slice("words", F.col("at") + 1, GRAM) == F.col("gram"))
     hits = windows.join(F.broadcast(template_grams(spark)), "hash").where(same).select(
-        "row_id", "doc_id", "template", "label", "phrase", "exact", "n_grams", (F.col("at") - F.col("position")).alias("start"),
-        F.when(F.col("template") < 0, F.size("words")).cast("long").alias("n_words")).repartition("row_id")
+        "row_id", "doc_id", "template", "label", "phrase", "exact", "n_grams",
+        (F.col("at") - F.col("position")).alias("start"),
+        F.when(F.col("template") < 0, F.size("words")).cast("long").alias("n_words"),
+        F.struct("at", family_name("words").alias("name")).alias("first")).repartition("row_id")
     keys = ["row_id", "doc_id", "template", "label", "phrase", "exact", "n_grams"]
-    diagonals = hits.groupBy(*keys, "start").agg(F.count("*").alias("votes"), F.max("n_words").alias("n_words"))
+    diagonals = hits.groupBy(*keys, "start").agg(
+        F.count("*").alias("votes"), F.max("n_words").alias("n_words"), F.min("first").alias("first"))
     along = Window.partitionBy("row_id", "template").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -1 << 30).over(along) > MERGE_WORDS)
     spans = diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
     merged = spans.groupBy(*keys, "span").agg(
-        F.min("start").alias("start"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"))
+        F.min("start").alias("start"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"),
+        F.min("first").alias("first"))
     coverage = F.when(F.col("template") >= 0, F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
     enough = F.when(F.col("exact"), 1.0).otherwise(MIN_COVERAGE)
-    return merged.withColumn("coverage", coverage).where((F.col("template") < 0) | (F.col("coverage") >= enough)).select(
+    label = sibling_label(F.col("label"), F.col("first.name"))
+    found = merged.withColumn("coverage", coverage).withColumn("label", label)
+    return found.where((F.col("template") < 0) | ((F.col("coverage") >= enough) & F.col("label").isNotNull())).select(
         "row_id", "doc_id", "n_words", "label", "phrase", "start", "coverage")
 
 

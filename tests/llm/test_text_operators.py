@@ -190,6 +190,27 @@ def test_one_line_grants_are_labelled(spark):
     assert all(got[i]["base_labels"] == "" and got[i]["n_base"] == 0 for i in got)
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    # Made-up documents of public license notices.
+    work = "This work is licensed under a Creative Commons"
+    library = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+               "General Public License as published by the Free Software Foundation")
+    texts = {f"{work} Attribution 4.0 International License.": "cc-by",
+             f"{work} Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+             f"{work} Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+             f"{work} Attribution-NonCommercial-ShareAlike 3.0 Unported License.": "cc-by-nc-sa",
+             f"{work} (CC) Attribution-No Derivative Works 3.0 License.": "cc-by-nd",
+             f"{work} license.": "",
+             f"{work} Attribution 4.0 International License. {work} Attribution-ShareAlike 4.0 International License.":
+                 "cc-by,cc-by-sa",
+             "Distributed under the terms of the Creative Commons Attribution License.": "cc-by",
+             "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+             library: "lgpl", library.replace("Lesser ", ""): "gpl", library.replace("GNU Lesser ", ""): "gpl"}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.license_labels(spark, frame).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     rng = random.Random(5)
     # Made-up languages that favour different letters.
