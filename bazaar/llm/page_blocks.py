@@ -12,6 +12,8 @@ HIDDEN = frozenset("script style noscript template head title svg math iframe ob
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby rb rp rt s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
+#: Start tags that can stand in head; any other one, or text, ends a head left open.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: A start tag of the first kind ends an open element of the second, up to the barrier.
 IMPLIED_END = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
                "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -81,7 +83,18 @@ class _BlockReader(HTMLParser):
         if tag in INLINE and tag not in VOID:
             self.handle_endtag(tag)
 
+    def _end_head(self, tag=None):
+        """Close an open head; only the start of body also closes what is open within it."""
+        if self.open[-1][0] == "head":
+            self._close_from(len(self.open) - 1)
+        elif tag == "body":
+            names = [name for name, _ in self.open]
+            if "head" in names:
+                self._close_from(names.index("head"))
+
     def _imply_ends(self, tag):
+        if self.hidden and tag not in IN_HEAD:
+            self._end_head(tag)
         if tag in IMPLIED_END:
             ended, barrier = IMPLIED_END[tag]
         elif tag not in INLINE:
@@ -112,6 +125,8 @@ class _BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.hidden and not data.isspace():
+            self._end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:

@@ -66,6 +66,14 @@ def test_article_without_furniture(model):
         "Third sentence ends the text.")
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div>", "<a href=/>", ""])
+def test_head_left_open_ends_where_the_body_starts(start):
+    head = "<html><head><title>no</title> <meta charset=utf-8><style>p {}</style><script>no()</script>\n"
+    assert [b.text for b in leaf_blocks(f"{head}<noscript><img src=x><p>no</noscript>{start}Text of the page.")] == [
+        "Text of the page."]
+    assert [b.text for b in leaf_blocks(f"{head}</head>{start}Text of the page.")] == ["Text of the page."]
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "<", "<p", "</div></div>", "<!-- open", "<div>" * 3000 + "x", "&amp" * 10]
     frame = spark.createDataFrame([(i, None, html) for i, html in enumerate(pages)], "page_id long, url string, html string")
