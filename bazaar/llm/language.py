@@ -20,7 +20,7 @@ UNKNOWN = "und"
 TRAINING_DOCS = 1000
 #: Rounds of expectation maximisation.
 ROUNDS = 3
-#: Pieces of the vocabulary longer than this aren't used, so that a piece fits a 64-bit key.
+#: Pieces up to this size are 64-bit keys themselves; longer ones are followed byte by byte from there.
 PIECE_BYTES = 8
 #: Longer words are scored in parts of this size.
 WORD_BYTES = 48
@@ -29,21 +29,38 @@ WORDS_AT_ONCE = 1 << 15
 BYTE_SCALE = 64.0
 
 
-def read_pieces(path: str) -> list[np.ndarray]:
-    """Sorted 64-bit keys of the vocabulary's pieces, by length from 1."""
+def read_pieces(path: str) -> tuple[list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
+    """Sorted 64-bit keys of the vocabulary's short pieces, by length from 1, and its longer pieces."""
     with open(path, "rb") as lines:
         pieces = [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
-    return [np.unique(np.array([int.from_bytes(p, "big") for p in pieces if len(p) == size], np.uint64))
-            for size in range(1, PIECE_BYTES + 1)]
+    short = [np.unique(np.array([int.from_bytes(p, "big") for p in pieces if len(p) == size], np.uint64))
+             for size in range(1, PIECE_BYTES + 1)]
+    return short, longer_pieces({p for p in pieces if len(p) > PIECE_BYTES})
+
+
+def longer_pieces(pieces: set[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys of all beginning parts of pieces over 8 bytes, by length from 8, and the piece each part is, or -1.
+
+    The key of a part is its bytes at length 8, then the place of the part one shorter and the last byte.
+    """
+    numbers = {piece: number for number, piece in enumerate(sorted(pieces))}
+    levels, places = [], {}
+    for size in range(PIECE_BYTES, max(map(len, pieces), default=0) + 1):
+        parts = sorted({p[:size] for p in pieces if len(p) >= size})
+        keys = [places[p[:-1]] << 8 | p[-1] if places else int.from_bytes(p, "big") for p in parts]
+        levels.append((np.array(keys, np.uint64), np.array([numbers.get(p, -1) for p in parts])))
+        places = {p: place for place, p in enumerate(parts)}
+    return levels
 
 
 class Segmenter:
     """Sums over all ways to cut words into pieces of a fixed vocabulary."""
 
-    def __init__(self, pieces: list[np.ndarray]):
+    def __init__(self, pieces: list[np.ndarray], longer: list[tuple[np.ndarray, np.ndarray]] = ()):
         self.pieces = pieces
+        self.longer = longer
         self.first = np.cumsum([0, *map(len, pieces)])
-        self.size = int(self.first[-1])
+        self.size = int(self.first[-1]) + sum(int((numbers >= 0).sum()) for _, numbers in longer)
 
     def _cuts(self, words: list[bytes]) -> tuple[list[tuple[int, int, np.ndarray, np.ndarray]], np.ndarray]:
         """All (start, end, rows, pieces) of words that follow a space, and the word lengths."""
@@ -63,8 +80,27 @@ class Segmenter:
                 rows = np.flatnonzero((known[at] == key) & (lengths >= start + size))
                 if len(rows):
                     cuts.append((start, start + size, rows, self.first[size - 1] + at[rows]))
+            cuts.extend(self._longer_cuts(start, key, text, lengths))
         return cuts, lengths
 
+    def _longer_cuts(self, start: int, key: np.ndarray, text: np.ndarray, lengths: np.ndarray):
+        """Cuts by longer pieces from ``start`` on, where ``key`` holds the first 8 bytes."""
+        rows = np.flatnonzero(lengths > start + PIECE_BYTES)
+        key = key[rows]
+        for size, (known, numbers) in enumerate(self.longer, PIECE_BYTES):
+            if not len(rows):
+                return
+            at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+            same = known[at] == key
+            rows, at = rows[same], at[same]
+            ends = numbers[at] >= 0
+            if ends.any():
+                yield start, start + size, rows[ends], self.first[-1] + numbers[at[ends]]
+            more = lengths[rows] > start + size
+            rows, at = rows[more], at[more]
+            if len(rows):
+                key = (at.astype(np.uint64) << np.uint64(8)) | text[rows, start + size]
+
     def word_scores(self, words: list[bytes], model: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability in each language; ``model`` is pieces by languages."""
         scores = np.zeros((len(words), model.shape[1]))
@@ -172,15 +208,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, training: Column,
     Adds ``lang_pred`` and ``score`` (its posterior probability) to the ``carry`` columns.  A null
     text, or one without a letter, is ``und`` with score 0, and so is all if nothing is labelled.
     """
-    segmenter = Segmenter(read_pieces(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+    segmenter = Segmenter(*read_pieces(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
     languages, prior, model = fit_pieces(
         spark, docs.where(training & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")), segmenter)
-    shared = spark.sparkContext.broadcast((segmenter.pieces, languages, prior, model))
+    shared = spark.sparkContext.broadcast((segmenter.pieces, segmenter.longer, languages, prior, model))
     columns = list(carry)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, languages, prior, model = shared.value
-        segmenter = Segmenter(pieces)
+        pieces, longer, languages, prior, model = shared.value
+        segmenter = Segmenter(pieces, longer)
         for block in text_blocks(batches):
             names, scores = [UNKNOWN] * block.num_rows, np.zeros(block.num_rows)
             if languages:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import random
@@ -235,6 +236,21 @@ def test_forward_pass_sums_all_segmentations():
     assert segmenter.word_scores([b"ab"], model)[0, 0] == pytest.approx(math.log(want))
 
 
+def test_pieces_of_any_length_take_part(tmp_path):
+    pieces = [b" ", *(bytes([c]) for c in b"abcdefghijkl"), b"abcdefgh", b" abcdefgh", b"abcdefghijk", b"bcdefghijkl"]
+    path = tmp_path / "pieces"
+    path.write_text("".join(f"{base64.b64encode(p).decode()} {i}\n" for i, p in enumerate(pieces)))
+    segmenter = language.Segmenter(*language.read_pieces(path))
+    assert segmenter.size == len(pieces)
+    words = [b"abcdefghijkl", b"abcdefgh", b"abcdefghij", b"a"]
+    got = np.exp(segmenter.word_scores(words, np.full((len(pieces), 1), 0.5)))[:, 0]
+
+    def chance(text):
+        return sum(0.5 * chance(text[len(p):]) for p in pieces if text.startswith(p)) if text else 1
+
+    assert got == pytest.approx([chance(b" " + word) for word in words])
+
+
 def test_text_scores_equal_a_plain_model(spark, docs, rows, empty):
     trained = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
     got = compression.score_texts(spark, docs, trained, block=F.coalesce(F.col("source"), F.lit("none"))).collect()
