@@ -12,32 +12,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from bazaar.llm.scratch import Scratch
-from bazaar.llm.stretches import cut_stretches, encode_stretches, join_slices, joined
+from bazaar.llm.stretches import ByteTokenizer, cut_stretches, encode_stretches, join_slices, joined
 from bazaar.llm.texts import sums_between, text_blocks
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: A link is one 64-bit number: the id of the first tokenizer above so many bits, that of the second below.
 ID_BITS = 32
-
-
-class ByteTokenizer:
-    """Byte-level tokens of stretches that start with a space; special tokens are plain text."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        # Printable characters stand for themselves, the other bytes in turn for those from 256 on.
-        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [byte for byte in range(256) if byte not in plain]
-        byte_of = {chr(code): code for code in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
-        count = self.tokenizer.get_vocab_size()
-        self.content = pa.array([bytes(byte_of.get(c, 0) for c in self.tokenizer.id_to_token(i)) for i in range(count)])
-
-    def encode(self, stretches: list[str]) -> list[list[int]]:
-        return [coded.ids for coded in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
+#: Text aligned at once inside a task; all its tokens and links are in memory together.
+BLOCK_BYTES = 2 << 20
 
 
 class PieceTokenizer:
@@ -125,11 +108,11 @@ def align_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        a = ByteTokenizer(os.path.join(tokenizer_dir, BYTE_FILE))
+        a = ByteTokenizer(os.path.join(tokenizer_dir, BYTE_FILE), special=False)
         b = PieceTokenizer(os.path.join(tokenizer_dir, PIECE_FILE))
         names = [field.split()[0] for field in _ALIGNED.split(", ")]
         types = [*[pa.int64()] * 6, pa.string(), *[pa.list_(pa.int32())] * 2, *[pa.list_(pa.int64())] * 2]
-        for number, block in enumerate(text_blocks(batches)):
+        for number, block in enumerate(text_blocks(batches, block_bytes=BLOCK_BYTES)):
             rows = block.num_rows
             name = TaskContext.get().partitionId() << 32 | number
             texts = block.column("text")
