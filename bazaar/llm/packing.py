@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -12,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bazaar.llm.scratch import Scratch
+from bazaar.llm.stretches import ByteTokenizer, cut_stretches, encode_stretches, joined
 from bazaar.llm.texts import text_blocks
 
 SEQUENCE_TOKENS = 1024
@@ -23,80 +23,51 @@ GROUP_PIECES = 20_000
 #: Weights of the token, document-count and attention-cost capacities when bins are compared.
 WEIGHTS = (1.0, 1e-3, 1e-3)
 
-#: The tokenizer never joins characters across a lone space, so the parts encode independently.
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_SPACE = re.compile(r"\s\s")
-#: Nor does it join a letter with the punctuation after it, but for apostrophes and special tokens (<|...|>).
-_WORD_END = re.compile(r"(?<=[^\W\d_])(?=[^\w\s'])")
-_CACHED_PARTS = 1_000_000
-
-
-def independent_parts(text: str) -> list[str]:
-    """Cut a text before every space that stands alone; the parts join to the text again."""
-    if "\0" in text:
-        return [text]
-    if _WIDE_SPACE.search(text):
-        return _LONE_SPACE.sub("\0 ", text).split("\0")
-    return text.replace(" ", "\0 ").split("\0")
-
-
-class CachedEncoder:
-    """Token ids of whole texts, as little-endian bytes, encoding each distinct part once."""
-
-    def __init__(self, path: str, known: dict[str, bytes]):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known = known
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        known = self.known
-        if len(known) > _CACHED_PARTS:
-            known.clear()
-        parts = [independent_parts(text or "") for text in texts]
-        new = {part: [part] if "<|" in part else _WORD_END.split(part) for part in set().union(*parts).difference(known)}
-        pieces = list(set().union(*new.values()).difference(known))
-        for piece, coded in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            known[piece] = np.array(coded.ids, "<u4").tobytes()
-        for part, split in new.items():
-            if len(split) > 1:
-                known[part] = b"".join(map(known.__getitem__, split))
-        return [b"".join(map(known.__getitem__, split)) for split in parts]
+#: Text handled at once inside a task.
+BLOCK_BYTES = 4 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS,
                  with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts, end each with id 2, and cut those longer than ``tokens``.
 
-    Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it),
-    ``length``, ``ids_crc32`` (over little-endian 32-bit ids) and, on request, ``ids``.  All pieces
-    of a cut document are full, but for the first.  A null text is empty and yields one piece.
+    Returns per piece ``doc_id``, ``row_id`` (tells rows with equal ids apart), ``piece`` (from 0),
+    ``start`` (ids of the document before it), ``length``, ``ids_crc32`` (over little-endian 32-bit
+    ids) and, on request, ``ids``.  All pieces of a cut document are full, but for the first.  A
+    null text is empty and yields one piece.
     """
-    # A Python worker loads a broadcast value once, so its tasks share what they add to this one.
-    known = docs.sparkSession.sparkContext.broadcast({})
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = CachedEncoder(tokenizer_path, known.value)
-        end = np.array([END_ID], "<u4").tobytes()
-        for block in text_blocks(batches):
-            rows = []
-            for doc_id, ids in zip(block.column("doc_id").to_pylist(), encoder.encode(block.column("text").to_pylist())):
-                ids += end
-                total = len(ids) // 4
-                first = (total - 1) % tokens + 1
-                for piece, stop in enumerate(range(first, total + 1, tokens)):
-                    start = max(0, stop - tokens) if piece else 0
-                    part = ids[4 * start:4 * stop]
-                    row = (doc_id, piece, start, stop - start, zlib.crc32(part))
-                    rows.append((*row, np.frombuffer(part, "<i4")) if with_ids else row)
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names[:len(rows[0])])
-
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema + (", ids array<int>" if with_ids else ""))
+        tokenizer = ByteTokenizer(tokenizer_path)
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
+            bounds, chosen, distinct = cut_stretches(block.column("text"))
+            ids, id_bounds = encode_stretches(distinct, tokenizer.encode, tokenizer.content)
+            # The end id is one more stretch, which every document has last.
+            ids, ends = joined(np.append(ids, END_ID).astype("<u4"), np.append(id_bounds, len(ids) + 1),
+                               np.insert(chosen, bounds[1:], len(distinct)))
+            first_id = ends[bounds + np.arange(len(bounds))]
+            total = np.diff(first_id)
+            first_length = (total - 1) % tokens + 1
+            pieces = (total - first_length) // tokens + 1
+            row = np.repeat(np.arange(block.num_rows), pieces)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            stop = first_length[row] + piece * tokens
+            start = np.where(piece == 0, 0, stop - tokens)
+            edges = np.append(first_id[row] + start, first_id[-1])
+            content = memoryview(ids.tobytes())
+            checksums = [zlib.crc32(content[4 * a:4 * b]) for a, b in zip(edges.tolist(), edges[1:].tolist())]
+            places = pa.array(row)
+            columns = {
+                "doc_id": block.column("doc_id").take(places), "row_id": block.column("row_id").take(places),
+                "piece": pa.array(piece.astype(np.int32)), "start": pa.array(start), "length": pa.array(stop - start),
+                "ids_crc32": pa.array(checksums, pa.int64())}
+            if with_ids:
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.view("<i4")))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id long, row_id long, piece int, start long, length long, ids_crc32 long"
+    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row_id"), "text")
+    return rows.mapInArrow(cut, schema + (", ids array<int>" if with_ids else ""))
 
 
 def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int,

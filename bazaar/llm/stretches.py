@@ -18,6 +18,28 @@ _BLANK[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
 _WIDE_BLANKS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 
+class ByteTokenizer:
+    """A byte-level tokenizer and the bytes of its tokens.
+
+    Unless ``special``, the names of special tokens are plain text where a text has them.
+    """
+
+    def __init__(self, path: str, special: bool = True):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not special
+        # Printable characters stand for themselves, the other bytes in turn for those from 256 on.
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [byte for byte in range(256) if byte not in plain]
+        byte_of = {chr(code): code for code in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
+        count = self.tokenizer.get_vocab_size()
+        self.content = pa.array([bytes(byte_of.get(c, 0) for c in self.tokenizer.id_to_token(i)) for i in range(count)])
+
+    def encode(self, stretches: list[str]) -> list[list[int]]:
+        return [coded.ids for coded in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
+
+
 def _after_wide_blank(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the character before each place is white space of two or three bytes."""
     last = sum(data[np.maximum(places - back, 0)].astype(np.int64) << 8 * (back - 1) for back in (1, 2, 3))
@@ -30,7 +52,8 @@ def _after_wide_blank(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in turn, and the bounds of each text."""
-    _, offsets, content = texts.cast(pa.large_binary()).buffers()
+    texts = texts.cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     return np.frombuffer(content or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 

@@ -79,7 +79,7 @@ def test_empty_table(spark):
 
 def test_no_token_has_a_space_after_other_than_white_space():
     b = alignment.PieceTokenizer(os.path.join(FOLDER, alignment.PIECE_FILE))
-    a = alignment.ByteTokenizer(os.path.join(FOLDER, alignment.BYTE_FILE))
+    a = stretches.ByteTokenizer(os.path.join(FOLDER, alignment.BYTE_FILE))
     for content in [*a.content.to_pylist(), *b.content.to_pylist()]:
         assert not re.search(r"\S ", content.decode(errors="replace"))
 
