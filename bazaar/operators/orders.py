@@ -47,13 +47,13 @@ def _dated(orders: DataFrame) -> DataFrame:
                         & F.col("estimate_ts").isNotNull())
 
 
-def valid_purchases(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
-    """``order_id``, ``customer_id`` and ``purchase_ts`` of valid orders, for analyses that need no more.
+def valid_purchases(order_headers: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
+    """``order_id``, ``customer_id``, ``purchase_ts`` and the named columns of valid orders, for analyses that need no more.
 
     Rows of one order are copies, so these columns tell orders apart, and the
     others are neither read nor shuffled, but for the two whose text must parse.
     """
-    return _purchases(order_headers, "order_id").join(known_accounts(customers), "customer_id", "left_semi")
+    return _purchases(order_headers, "order_id", *columns).join(known_accounts(customers), "customer_id", "left_semi")
 
 
 def _purchases(order_headers: DataFrame, *columns: str) -> DataFrame:

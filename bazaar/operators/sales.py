@@ -728,3 +728,36 @@ FROM (SELECT review_score, date_diff('second', {duckdb_timestamp('review_creatio
 WHERE review_score IS NOT NULL AND hours IS NOT NULL
 GROUP BY review_score
 """
+
+
+def category_return_rate(order_headers: DataFrame, customers: DataFrame, order_items: DataFrame,
+                         products: DataFrame) -> DataFrame:
+    """Per purchase month and product category, the share of orders canceled and the sales value they held.
+
+    An order counts once per category.  A null category is one of its own;
+    lines of unknown products are left out.
+    """
+    orders = valid_purchases(order_headers, customers, "order_status").select(
+        "order_id", F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month"),
+        (F.col("order_status") == "canceled").alias("canceled"))
+    categories = products.select("product_id", "product_category_name").distinct()
+    # One row per order and category first, so orders needn't be told apart per category later.
+    per_order = item_lines(order_items, "product_id", "price").join(categories, "product_id") \
+        .groupBy("order_id", "product_category_name").agg(F.sum("price").alias("value"))
+    held = F.coalesce(F.sum(F.when(F.col("canceled"), F.col("value"))), F.lit(0)).cast("decimal(28,2)")
+    return per_order.join(orders, "order_id").groupBy("year", "month", "product_category_name").agg(
+        F.count("*").alias("orders"), F.count_if("canceled").alias("canceled_orders"),
+        (F.count_if("canceled") / F.count("*")).alias("canceled_share"), held.alias("canceled_value"))
+
+
+CATEGORY_RETURN_RATE_SQL = f"""
+WITH {VALID_ORDERS_SQL}
+SELECT CAST(year(o.purchase_ts) AS INT) AS year, CAST(month(o.purchase_ts) AS INT) AS month, p.product_category_name,
+       count(DISTINCT o.order_id) AS orders,
+       count(DISTINCT o.order_id) FILTER (o.order_status = 'canceled') AS canceled_orders,
+       count(DISTINCT o.order_id) FILTER (o.order_status = 'canceled') / count(DISTINCT o.order_id) AS canceled_share,
+       CAST(coalesce(sum(i.price) FILTER (o.order_status = 'canceled'), 0) AS DECIMAL(28,2)) AS canceled_value
+FROM valid_orders o JOIN (SELECT DISTINCT * FROM order_items) i ON i.order_id = o.order_id
+JOIN (SELECT DISTINCT product_id, product_category_name FROM products) p ON p.product_id = i.product_id
+GROUP BY 1, 2, 3
+"""

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import (approx, customers, dimensions, facts, history, identity, models,
-                              quality, revenue, sales)
+from bazaar.operators import (approx, baskets, customers, dimensions, facts, history, identity, models,
+                              quality, recommendations, repurchase, revenue, review_terms, sales)
 from bazaar.sources.feeds import read_feeds
 
 
@@ -349,3 +349,27 @@ def seller_category_concentration(spark: SparkSession, feeds_dir: str) -> DataFr
 
 def review_answer_lag_by_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return sales.review_answer_lag_by_score(read_feeds(spark, feeds_dir)["order_reviews"])
+
+
+def category_return_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return sales.category_return_rate(f["order_headers"], f["customers"], f["order_items"], f["products"])
+
+
+def repurchase_curve_by_cohort(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return repurchase.repurchase_curve_by_cohort(f["order_headers"], f["customers"])
+
+
+def review_terms_by_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return review_terms.review_terms_by_score(read_feeds(spark, feeds_dir)["order_reviews"])
+
+
+def category_basket_rules(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return baskets.category_basket_rules(f["order_items"], f["products"])
+
+
+def recommend_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return recommendations.recommend_products(f["order_items"], f["order_headers"], f["customers"], f["products"])

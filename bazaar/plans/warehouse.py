@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import warehouse as wh
 from bazaar.schemas import FEEDS, WAREHOUSE_TABLES
-from bazaar.session import output_path, unique_suffix
+from bazaar.session import checkpoint_dir, output_path, unique_suffix
 from bazaar.sources.feeds import read_feeds
 
 WAREHOUSE_DB = "bazaar_warehouse"
@@ -38,12 +38,40 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return output_path(spark, job, "run-" + unique_suffix())
 
 
+def point_table(spark: SparkSession, table: str, path: str) -> None:
+    """Make a catalog table read the Parquet files at ``path``, by one catalog change.
+
+    An existing table is moved, never dropped, so a stop at any point leaves
+    the old files or the new ones in place.
+    """
+    if spark.catalog.tableExists(table):
+        old, new = (sorted(frame.dtypes) for frame in (spark.table(table), spark.read.parquet(path)))
+        if old == new:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        # Other columns: the table is redefined, which the catalog can't do in one change.
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+
+
 def publish_tables(spark: SparkSession, db: str, locations: Mapping[str, str]) -> None:
     """Point the catalog tables of ``db`` at newly written folders (external tables)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     for name, path in locations.items():
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
+        point_table(spark, f"{db}.{name}", path)
+
+
+def publish_folder(spark: SparkSession, db: str, pointer: str, folder: str) -> None:
+    """Make ``folder`` the current one of ``pointer``, a one-row table that one catalog change moves."""
+    spark.createDataFrame([(folder,)], "folder string").write.parquet(f"{folder}/{pointer}")
+    publish_tables(spark, db, {pointer: f"{folder}/{pointer}"})
+
+
+def published_folder(spark: SparkSession, db: str, pointer: str) -> str | None:
+    """The current folder of ``pointer``, or None before the first was published."""
+    table = f"{db}.{pointer}"
+    return spark.table(table).first()["folder"] if spark.catalog.tableExists(table) else None
 
 
 PUBLISHED = "published_load"
@@ -52,24 +80,17 @@ PUBLISHED = "published_load"
 def publish_warehouse(spark: SparkSession, db: str, folder: str) -> None:
     """Make the tables written to ``folder`` the warehouse, as one unit.
 
-    A one-row table names the folder of the published load, and one catalog
-    change moves it, so :func:`published_warehouse` sees all old or all new
-    tables.  The tables of ``db`` for plain SQL are pointed at the new files
-    afterwards, one by one.
+    Readers of :func:`published_warehouse` see all old or all new tables.  The
+    tables of ``db`` for plain SQL are pointed at the new files afterwards, one
+    by one, so only :func:`published_warehouse` reads a consistent set during a load.
     """
-    spark.createDataFrame([(folder,)], "folder string").write.parquet(f"{folder}/{PUBLISHED}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    if spark.catalog.tableExists(f"{db}.{PUBLISHED}"):
-        spark.sql(f"ALTER TABLE {db}.{PUBLISHED} SET LOCATION '{folder}/{PUBLISHED}'")
-        spark.catalog.refreshTable(f"{db}.{PUBLISHED}")
-    else:
-        spark.catalog.createTable(f"{db}.{PUBLISHED}", path=f"{folder}/{PUBLISHED}", source="parquet")
+    publish_folder(spark, db, PUBLISHED, folder)
     publish_tables(spark, db, {name: f"{folder}/{name}" for name in WAREHOUSE_TABLES})
 
 
 def published_warehouse(spark: SparkSession, db: str = WAREHOUSE_DB) -> dict[str, DataFrame]:
     """The eleven tables of the published load."""
-    folder = spark.table(f"{db}.{PUBLISHED}").first()["folder"]
+    folder = published_folder(spark, db, PUBLISHED)
     return {name: spark.read.schema(schema).parquet(f"{folder}/{name}")
             for name, (schema, _) in WAREHOUSE_TABLES.items()}
 
@@ -102,15 +123,16 @@ def create_warehouse_schema(spark: SparkSession, feeds_dir: str,
 
 def load_feeds_into_warehouse(spark: SparkSession, feeds: Mapping[str, DataFrame],
                               db: str = WAREHOUSE_DB) -> DataFrame:
-    """Full refresh of the warehouse from ``feeds``; raises if any check fails.
+    """Full refresh of the warehouse from ``feeds``; raises, and writes no table, if any check fails.
 
-    The tables are written to a new folder on shared storage and checked
-    there, so each is built once; only a load without violations is published.
+    The built tables are checkpointed, so each is built once for its checks and
+    its files.
     """
-    folder = run_folder(spark, "warehouse")
-    write_tables(wh.build_warehouse(feeds), folder)
-    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in WAREHOUSE_TABLES}
+    checkpoint_dir(spark)
+    tables = {name: table.checkpoint() for name, table in wh.build_warehouse(feeds).items()}
     _refuse_violations(wh.warehouse_violations(feeds, tables))
+    folder = run_folder(spark, "warehouse")
+    write_tables(tables, folder)
     publish_warehouse(spark, db, folder)
     return _row_counts(spark, db)
 
@@ -171,47 +193,3 @@ def load_warehouse_quarantine(spark: SparkSession, feeds_dir: str,
     return report.join(quarantined, "feed", "left").select(
         "feed", "rows_in", "rows_loaded",
         F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined"))
-
-
-ORDERS_TABLE = "orders"
-
-
-def merge_order_batch(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert a batch of order-header rows into ``target`` by exact ``order_id``.
-
-    Exact repeats in the batch count once; an order_id with several distinct
-    batch rows is ambiguous and goes to the rejects instead.  Accepted rows
-    insert or replace; target rows of other orders stay as they are.
-    Returns ``(merged, rejects)``.  Merging the same batch twice gives the
-    same table.
-    """
-    rows = batch.distinct()
-    variants = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_variants"))
-    flagged = rows.join(variants, "order_id")
-    accepted = flagged.where(F.col("_variants") == 1).drop("_variants")
-    rejects = flagged.where(F.col("_variants") > 1).drop("_variants")
-    kept = target.join(accepted.select("order_id"), "order_id", "left_anti")
-    merged = kept.unionByName(accepted.select(*target.columns))
-    return merged, rejects
-
-
-def merge_orders_upsert(spark: SparkSession, feeds_dir: str, db: str = WAREHOUSE_DB) -> DataFrame:
-    """Merge the order-header feed into the warehouse orders table (created empty if absent).
-
-    The merged table is written as a new version and the catalog entry is
-    re-pointed to it; conflicting batch rows are written beside it.
-    """
-    batch = read_feeds(spark, feeds_dir)["order_headers"]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    name = f"{db}.{ORDERS_TABLE}"
-    if spark.catalog.tableExists(name):
-        target = spark.table(name)
-    else:
-        target = spark.createDataFrame([], batch.schema)
-    merged, rejects = merge_order_batch(target, batch)
-    folder = run_folder(spark, "orders_merge")
-    merged.write.mode("errorifexists").parquet(f"{folder}/{ORDERS_TABLE}")
-    rejects.write.mode("errorifexists").parquet(f"{folder}/rejects")
-    publish_tables(spark, db, {ORDERS_TABLE: f"{folder}/{ORDERS_TABLE}",
-                               "orders_rejects": f"{folder}/rejects"})
-    return spark.table(name)

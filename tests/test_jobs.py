@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import identity, synth
 from bazaar.operators import warehouse as wh
-from bazaar.plans import exports, warehouse
+from bazaar.plans import buckets, exports, order_merge, warehouse
+from bazaar.plans.buckets import BucketStore
 from bazaar.schemas import FEED_SCHEMAS, FEEDS, WAREHOUSE_TABLES
 from bazaar.sources import csv_io
 from bazaar.sources.feeds import read_feeds
@@ -96,15 +97,41 @@ def test_merge_upsert_semantics(spark):
         return spark.createDataFrame([v + (None,) * (len(cols) - len(v)) for v in values],
                                      FEED_SCHEMAS["order_headers"])
 
-    target = rows(("a", "c1", "shipped"), ("b", "c2", "shipped"))
+    def state(table):
+        return sorted((r["order_id"], r["order_status"]) for r in table.collect())
+
+    db = "test_merge"
+    order_merge.merge_order_batch(spark, rows(("a", "c1", "shipped"), ("b", "c2", "shipped")), db)
     batch = rows(("a", "c1", "delivered"), ("a", "c1", "delivered"), ("c", "c3", "new"),
                  ("b", "c2", "x"), ("b", "c2", "y"))
-    merged, rejects = warehouse.merge_order_batch(target, batch)
-    got = sorted((r["order_id"], r["order_status"]) for r in merged.collect())
-    assert got == [("a", "delivered"), ("b", "shipped"), ("c", "new")]
+    _, rejects = order_merge.split_order_batch(batch)
     assert sorted(r["order_status"] for r in rejects.collect()) == ["x", "y"]
-    again, _ = warehouse.merge_order_batch(merged, batch)
-    assert sorted(again.collect()) == sorted(merged.collect())
+    for _ in range(2):
+        merged = order_merge.merge_order_batch(spark, batch, db)
+        assert state(merged) == [("a", "delivered"), ("b", "shipped"), ("c", "new")]
+
+
+def test_merge_rewrites_only_touched_buckets_and_survives_a_stop(spark, small_dir, monkeypatch):
+    db = "test_merge_buckets"
+    headers = read_feeds(spark, small_dir)["order_headers"]
+    whole = order_merge.merge_order_batch(spark, headers, db)
+    ids = [r["order_id"] for r in whole.select("order_id").orderBy("order_id").collect()]
+    once = headers.distinct().groupBy("order_id").count().where("count = 1")
+    assert len(set(ids)) == len(ids) == once.count()
+    before = BucketStore(spark, db, order_merge.ORDERS).listed
+    changed = whole.where(F.col("order_id") == ids[0]).withColumn("order_status", F.lit("returned"))
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(buckets, "publish_folder", stop)
+        order_merge.merge_order_batch(spark, changed, db)
+    assert BucketStore(spark, db, order_merge.ORDERS).listed == before
+    after = order_merge.merge_order_batch(spark, changed, db)
+    now = BucketStore(spark, db, order_merge.ORDERS).listed
+    assert sum(now[each] != before[each] for each in before) == 1
+    assert after.count() == len(ids) and after.where("order_status = 'returned'").count() == 1
 
 
 def test_sample_keeps_whole_orders(spark, small_dir):
