@@ -105,17 +105,32 @@ class Segmenter:
         """Natural log of each word's probability in each language; ``model`` is pieces by languages."""
         scores = np.zeros((len(words), model.shape[1]))
         order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            chosen = order[i:i + WORDS_AT_ONCE]
+        # Many languages need as much memory as few, with fewer words at once.
+        at_once = max(1, WORDS_AT_ONCE // max(1, model.shape[1] // 8))
+        for i in range(0, len(words), at_once):
+            chosen = order[i:i + at_once]
             cuts, lengths = self._cuts([words[j] for j in chosen])
-            forward = self._forward(cuts, lengths, model)
-            scores[chosen] = np.log(forward[lengths, np.arange(len(chosen))]) - lengths[:, None] * np.log(BYTE_SCALE)
+            scale = np.zeros((len(chosen), model.shape[1]))
+            forward = self._forward(cuts, lengths, model, scale)
+            scores[chosen] = np.log(forward[lengths, np.arange(len(chosen))]) + scale - lengths[:, None] * np.log(BYTE_SCALE)
         return scores
 
-    def _forward(self, cuts, lengths: np.ndarray, model: np.ndarray) -> np.ndarray:
+    def _forward(self, cuts, lengths: np.ndarray, model: np.ndarray, scale: np.ndarray | None = None) -> np.ndarray:
+        """Summed probability of every beginning of the words.
+
+        With ``scale``, sums are brought back to about 1 every few bytes, so that no word's
+        probability vanishes, and ``scale`` takes the log of what each word's end was divided by.
+        """
         forward = np.zeros((int(lengths.max()) + 1, len(lengths), model.shape[1]))
         forward[0] = 1
+        scaled = 0
         for start, end, rows, pieces in cuts:
+            if scale is not None and start >= scaled + PIECE_BYTES:
+                scaled = start
+                top = forward[start:].max(0)
+                top[(lengths < start)[:, None] | (top == 0)] = 1
+                forward[start:] /= top
+                scale += np.log(top)
             forward[end, rows] += forward[start, rows] * model[pieces] * BYTE_SCALE ** (end - start)
         return forward
 
