@@ -19,6 +19,8 @@ ORDER = 4
 EDGE = 256
 SYMBOLS = 257
 SYMBOL_BITS = 9
+#: Neighbouring rows of a file that are scored together by default.
+BLOCK_ROWS = 8192
 #: Text handled at once when positions are expanded to 64-bit keys.
 STREAM_BYTES = 1 << 19
 
@@ -135,7 +137,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, block: C
     """
     scratch = Scratch(spark, "text-scores")
     if block is None:
-        block = F.concat_ws("@", "_metadata.file_path", "_metadata.file_block_start")
+        block = F.concat_ws("@", "_metadata.file_path", F.floor(F.col("_metadata.row_index") / BLOCK_ROWS))
     rows = docs.select("doc_id", "text", F.xxhash64(block).alias("block"), F.coalesce(training, F.lit(False)).alias("training"))
     needed = scratch.keep(rows.select("text", "block", "training").mapInArrow(
         _needed_keys, "block long, key long, count long"))
