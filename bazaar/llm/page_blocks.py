@@ -40,6 +40,12 @@ _HINTS = {name: re.compile(pattern) for name, pattern in HINTS.items()}
 _LEGAL = re.compile(r"©|copyright|all rights reserved|privacy policy|terms of (?:use|service)|cookies", re.IGNORECASE)
 
 
+def is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    return any(key == "hidden" or (key == "style" and re.search(r"display\s*:\s*none", value or "", re.IGNORECASE))
+               for key, value in attrs)
+
+
 class Block(NamedTuple):
     text: str
     features: tuple[str, ...]
@@ -57,6 +63,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, frozenset[str]]] = []
         self.hidden = 0
+        self.covered: list[bool] = []
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -75,7 +82,8 @@ class _BlockReader(HTMLParser):
         if tag in ANCESTORS:
             marks = marks | {f"in {tag}"}
         self.open.append((tag, marks))
-        self.hidden += tag in HIDDEN
+        self.covered.append(tag in HIDDEN or is_hidden(attrs))
+        self.hidden += self.covered[-1]
         self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
@@ -110,9 +118,9 @@ class _BlockReader(HTMLParser):
 
     def _close_from(self, i):
         for name, _ in self.open[i:]:
-            self.hidden -= name in HIDDEN
             self.links -= name == "a"
-        del self.open[i:]
+        self.hidden -= sum(self.covered[i:])
+        del self.open[i:], self.covered[i:]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
