@@ -24,6 +24,13 @@ NOTICES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu "
     "general public license as published by the free software foundation": "gnu",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted provided that the above copyright notice": "isc",
+    "in no event will the authors be held liable for any damages arising from the use of this software permission is "
+    "granted to anyone to use this software for any purpose": "zlib",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "has waived all copyright and related or neighboring rights": "cc0",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
     "this work is licensed under a creative commons attribution noncommercial": "cc",
     "this work is licensed under a creative commons attribution sharealike": "cc",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc",
@@ -37,7 +44,13 @@ GRANTS = {f"under the {words}": label for name, label in {
     "mozilla public license": "mpl-2", "bsd license": "bsd",
 }.items() for words in (name, f"terms of the {name}")} | {
     f"under {words}{name}": "cc" for name in ("creative commons attribution", "cc by")
-    for words in ("", "a ", "the ", "the terms of the ")}
+    for words in ("", "a ", "the ", "the terms of the ")} | {
+    # Identifier lines of source files, and the shortest grant.
+    f"spdx license identifier {name}": label for name, label in {
+        "mit": "mit", "apache 2 0": "apache-2", "isc": "isc", "zlib": "zlib", "unlicense": "unlicense", "cc0 1 0": "cc0",
+        "epl 2 0": "epl", "mpl 2 0": "mpl-2", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "gpl 2 0": "gpl",
+        "gpl 3 0": "gpl", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "agpl 3 0": "agpl"}.items()} | {
+    "licensed under mit": "mit", "released under mit": "mit"}
 
 #: Licenses whose notices differ in a few words only: what names one, and the label's parts.
 FAMILIES = {
@@ -104,7 +117,7 @@ def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The hashes of all three-word windows of a text are joined with the fixed list of template
     windows; a hit votes for the diagonal (text position minus template position) that it lies
     on.  Phrases and grants need a whole diagonal.  For notices, neighbouring diagonals are merged and must
-    hold 60% of the windows.  Hits are verified word by word.  Where sibling licenses share most of
+    hold 60% of the windows, each counted once however often the text repeats it.  Hits are verified word by word.  Where sibling licenses share most of
     a notice, the label is that of the sibling named from the first hit on.
 
     Returns ``row_id``, ``doc_id``, ``n_words``, and per span ``label``, ``phrase``, ``start``
@@ -120,17 +133,18 @@ def license_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.slice("words", F.col("at") + 1, GRAM) == F.col("gram"))
     hits = windows.join(F.broadcast(template_grams(spark)), "hash").where(same).select(
         "row_id", "doc_id", "template", "label", "phrase", "exact", "n_grams",
-        (F.col("at") - F.col("position")).alias("start"),
+        (F.col("at") - F.col("position")).alias("start"), "position",
         F.when(F.col("template") < 0, F.size("words")).cast("long").alias("n_words"),
         F.struct("at", family_name("words").alias("name")).alias("first")).repartition("row_id")
     keys = ["row_id", "doc_id", "template", "label", "phrase", "exact", "n_grams"]
     diagonals = hits.groupBy(*keys, "start").agg(
-        F.count("*").alias("votes"), F.max("n_words").alias("n_words"), F.min("first").alias("first"))
+        F.collect_list("position").alias("votes"), F.max("n_words").alias("n_words"), F.min("first").alias("first"))
     along = Window.partitionBy("row_id", "template").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -1 << 30).over(along) > MERGE_WORDS)
     spans = diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
     merged = spans.groupBy(*keys, "span").agg(
-        F.min("start").alias("start"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"),
+        F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("votes")))).alias("votes"),
+        F.max("n_words").alias("n_words"),
         F.min("first").alias("first"))
     coverage = F.when(F.col("template") >= 0, F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
     enough = F.when(F.col("exact"), 1.0).otherwise(MIN_COVERAGE)
