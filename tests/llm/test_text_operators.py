@@ -212,6 +212,40 @@ def test_sibling_licenses_are_told_apart(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_identifier_lines_and_repeated_words_of_a_notice(spark):
+    # Made-up lines; the first says a few words of a notice again and again.
+    lines = {"subject to the terms of the terms of the terms of the terms of the terms of the terms of the terms": "",
+             "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache-2", "Licensed under MIT.": "mit",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted, provided that the above copyright notice appears in all copies.": "isc",
+             "This is free and unencumbered software released into the public domain.": "unlicense",
+             "The author has waived all copyright and related or neighboring rights to this work.": "cc0"}
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.license_labels(spark, frame).collect()}
+    assert [got[i] for i in range(len(lines))] == list(lines.values())
+
+
+@pytest.mark.parametrize("rows_at_once", [4, 8192])
+def test_scores_do_not_depend_on_the_block(spark, docs, tmp_path, monkeypatch, rows_at_once):
+    docs.select("doc_id", "text").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    monkeypatch.setattr(compression, "BLOCK_ROWS", rows_at_once)
+    whole = compression.score_texts(spark, stored, F.lit(True), block=F.lit("all")).collect()
+    parts = compression.score_texts(spark, stored, F.lit(True)).collect()
+    for a, b in zip(*(sorted(each, key=lambda r: (str(r["doc_id"]), r["n_tokens"], r["score"])) for each in (whole, parts))):
+        assert (a["doc_id"], a["n_tokens"], a["n_known"]) == (b["doc_id"], b["n_tokens"], b["n_known"])
+        assert a["score"] == pytest.approx(b["score"]) and a["base_score"] == pytest.approx(b["base_score"])
+
+
+def test_word_scores_stay_finite_for_rare_bytes():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY_FILE)
+    segmenter = language.Segmenter(*language.read_pieces(path))
+    rare, common = np.full((segmenter.size, 30), 1e-13), np.full((segmenter.size, 30), 1e-3)
+    words = ["\U00010A00".encode() * 12, b"word", b"a"]
+    low, high = segmenter.word_scores(words, rare), segmenter.word_scores(words, common)
+    assert np.isfinite(low).all() and (low < high).all()
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     rng = random.Random(5)
     # Made-up languages that favour different letters.

@@ -74,6 +74,12 @@ def test_head_left_open_ends_where_the_body_starts(start):
     assert [b.text for b in leaf_blocks(f"{head}</head>{start}Text of the page.")] == ["Text of the page."]
 
 
+def test_text_that_is_not_shown_is_no_block():
+    page = ("<p hidden>no <b>no</b></p><p>First.</p><div style='color: red; Display : none'><p>no</p><ul><li>no</ul></div>"
+            "<p style='display: block'>Last.</p>")
+    assert [b.text for b in leaf_blocks(page)] == ["First.", "Last."]
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "<", "<p", "</div></div>", "<!-- open", "<div>" * 3000 + "x", "&amp" * 10]
     frame = spark.createDataFrame([(i, None, html) for i, html in enumerate(pages)], "page_id long, url string, html string")
