@@ -10,22 +10,19 @@ version valid at each fact's time: an equi-join on the key (a key has few
 versions, so a hot key only replicates a handful of rows) followed by the
 range condition.
 
-``customer_seller_history`` builds the history from the feeds as they are.
-The feeds carry no change times, so versions are ordered by arrival (their
-position in the feed): the first version of an entity is valid from the
-beginning, and a later version of the same entity becomes valid at the load
-time ``as_of``; versions superseded within the same load get an empty range
-``[as_of, as_of)``.
+``customer_seller_history`` builds the history from the dated change records.
+An entity's first record is valid from the beginning, since its orders may be
+older than the record; one without any has its address of the feed throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.timestamps import parse_feed_timestamp
+from bazaar.operators.addresses import ADDRESS, address_versions, dated_addresses
 from bazaar.operators.orders import valid_orders
 
 HISTORY_COLUMNS = ("valid_from", "valid_to", "is_current")
@@ -83,52 +80,27 @@ def attributes_at(facts: DataFrame, history: DataFrame, keys: Sequence[str], ts:
     return facts.join(h, cond, "left").drop("_from", "_to", *[f"_h_{k}" for k in keys])
 
 
-def _versions(df: DataFrame, key: str, attrs: Sequence[str], as_of: Column) -> DataFrame:
-    """Versions of each key in arrival order, with validity ranges as described above."""
-    arrived = df.withColumn("_arrival", F.monotonically_increasing_id())
-    first = arrived.groupBy(key, *attrs).agg(F.min("_arrival").alias("_arrival"))
-    # A key's versions are few; the window per key is bounded by its changes.
-    w = Window.partitionBy(key).orderBy("_arrival")
-    ranked = first.withColumns({
-        "version": F.row_number().over(w).cast("int"),
-        "_versions": F.count(F.lit(1)).over(Window.partitionBy(key)),
-    })
-    last = F.col("version") == F.col("_versions")
-    return ranked.select(
-        key, *attrs, "version",
-        F.when(F.col("version") == 1, F.lit(None).cast("timestamp_ntz")).otherwise(as_of)
-        .alias("valid_from"),
-        F.when(last, F.lit(None).cast("timestamp_ntz")).otherwise(as_of).alias("valid_to"),
-        last.alias("is_current"))
-
-
-def customer_seller_history(customers: DataFrame, sellers: DataFrame,
-                            as_of: Column) -> DataFrame:
-    """One history of customer accounts and sellers, with versions and validity ranges."""
-    c = _versions(customers.select(
-        F.col("customer_id").alias("entity_key"), "customer_unique_id",
-        F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
-        F.col("customer_city").alias("city"), F.col("customer_state").alias("state"))
-        .where(F.col("entity_key").isNotNull()),
-        "entity_key", ["customer_unique_id", "zip_code_prefix", "city", "state"], as_of)
-    s = _versions(sellers.select(
-        F.col("seller_id").alias("entity_key"), F.lit(None).cast("string")
-        .alias("customer_unique_id"),
-        F.col("seller_zip_code_prefix").alias("zip_code_prefix"),
-        F.col("seller_city").alias("city"), F.col("seller_state").alias("state"))
-        .where(F.col("entity_key").isNotNull()),
-        "entity_key", ["customer_unique_id", "zip_code_prefix", "city", "state"], as_of)
-    return c.withColumn("entity", F.lit("customer")).unionByName(
-        s.withColumn("entity", F.lit("seller"))).select(
-        "entity", "entity_key", "customer_unique_id", "zip_code_prefix", "city", "state",
-        "version", "valid_from", "valid_to", "is_current")
-
-
-def load_time(order_headers: DataFrame) -> Column:
-    """A load time after every purchase in the feed: the latest purchase plus one second."""
-    latest = order_headers.agg(F.date_format(
-        F.max(parse_feed_timestamp("order_purchase_timestamp")), "yyyy-MM-dd HH:mm:ss")).first()[0]
-    return F.timestamp_add("SECOND", F.lit(1), parse_feed_timestamp(F.lit(latest)))
+def customer_seller_history(customers: DataFrame, sellers: DataFrame, customer_changes: DataFrame,
+                            seller_changes: DataFrame) -> DataFrame:
+    """One history of customer accounts and sellers, with versions and validity ranges.
+
+    ``customer_unique_id`` is the smallest person id of an account; it has no dates of its own.
+    """
+    records = dated_addresses(customer_changes, "customer").unionByName(dated_addresses(seller_changes, "seller"))
+    dated = address_versions(records).withColumn("valid_from", F.when(F.col("version") > 1, F.col("valid_from")))
+
+    def listed(feed: DataFrame, entity: str, person: Column) -> DataFrame:
+        address = F.struct(*(F.col(f"{entity}_{part}").alias(part) for part in ADDRESS))
+        return feed.where(F.col(f"{entity}_id").isNotNull()).groupBy(F.col(f"{entity}_id").alias("id")).agg(
+            F.min(person).alias("customer_unique_id"), F.min(address).alias("_address")).withColumn("entity", F.lit(entity))
+
+    known = listed(customers, "customer", F.col("customer_unique_id")).unionByName(
+        listed(sellers, "seller", F.lit(None).cast("string")))
+    undated = F.col("version").isNull()
+    return known.join(dated, ["entity", "id"], "left").select(
+        "entity", F.col("id").alias("entity_key"), "customer_unique_id",
+        *(F.when(undated, F.col(f"_address.{part}")).otherwise(F.col(part)).alias(part) for part in ADDRESS),
+        F.coalesce("version", F.lit(1)).alias("version"), "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def orders_with_customer_history(order_headers: DataFrame, customers: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import addresses
 from bazaar.plans.warehouse import WAREHOUSE_DB, run_folder
-from bazaar.sources.feeds import read_feeds
+from bazaar.sources.feeds import read_changes, read_feeds
 
 
 def fold_address_changes(spark: SparkSession, records: DataFrame, table: str) -> DataFrame:
@@ -34,8 +34,8 @@ def fold_address_changes(spark: SparkSession, records: DataFrame, table: str) ->
 
 def maintain_address_history(spark: SparkSession, feeds_dir: str, db: str = WAREHOUSE_DB) -> DataFrame:
     """Fold the change records of customers and sellers into the history of their feed folder."""
-    records = addresses.dated_addresses(_changes(spark, feeds_dir, "customer"), "customer").unionByName(
-        addresses.dated_addresses(_changes(spark, feeds_dir, "seller"), "seller"))
+    records = addresses.dated_addresses(read_changes(spark, feeds_dir, "customer"), "customer").unionByName(
+        addresses.dated_addresses(read_changes(spark, feeds_dir, "seller"), "seller"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     source = sha256(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
     return fold_address_changes(spark, records, f"{db}.address_history_{source}")
@@ -44,8 +44,5 @@ def maintain_address_history(spark: SparkSession, feeds_dir: str, db: str = WARE
 def revenue_by_state_restated(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
     return addresses.revenue_by_state_restated(f["order_payments"], f["order_headers"], f["customers"],
-                                               _changes(spark, feeds_dir, "customer"))
+                                               read_changes(spark, feeds_dir, "customer"))
 
-
-def _changes(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    return spark.read.parquet(f"{feeds_dir.rstrip('/')}/{entity}_changes.parquet")

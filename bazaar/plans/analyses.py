@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import (approx, baskets, customers, dimensions, facts, history, identity, models,
                               quality, recommendations, repurchase, revenue, review_terms, sales)
-from bazaar.sources.feeds import read_feeds
+from bazaar.sources.feeds import read_changes, read_feeds
 
 
 def monthly_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -284,8 +284,8 @@ def churn_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def scd2_customer_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
-    return history.customer_seller_history(f["customers"], f["sellers"],
-                                           history.load_time(f["order_headers"]))
+    return history.customer_seller_history(f["customers"], f["sellers"], read_changes(spark, feeds_dir, "customer"),
+                                           read_changes(spark, feeds_dir, "seller"))
 
 
 def assign_surrogate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -299,9 +299,7 @@ def cohort_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def orders_with_customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
-    hist = history.customer_seller_history(f["customers"], f["sellers"],
-                                           history.load_time(f["order_headers"]))
-    return history.orders_with_customer_history(f["order_headers"], f["customers"], hist)
+    return history.orders_with_customer_history(f["order_headers"], f["customers"], scd2_customer_dimension(spark, feeds_dir))
 
 
 def seller_monthly_sales_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:

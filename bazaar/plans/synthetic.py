@@ -3,7 +3,8 @@
 Each job generates stand-in rows in a feed's columns.  Sizes follow the
 given feeds (one generated row per distinct id of the corresponding feed),
 so a stand-in data set has the shape and scale of the real one; generated
-orders number five per customer.
+orders number five per customer.  Small feeds still give 200 customers, 50
+sellers, 100 products and 1,000 orders.
 """
 
 from __future__ import annotations
@@ -19,22 +20,26 @@ from bazaar.sources.feeds import read_feeds
 ORDERS_PER_CUSTOMER = 5
 
 
+#: Rows generated at least, however small the given feeds.
+LEAST = {"customers": 200, "sellers": 50, "products": 100, "orders": 1000}
+
+
 def _distinct(df: DataFrame, column: str) -> int:
     return df.select(column).where(F.col(column).isNotNull()).distinct().count()
 
 
 def gen_customers(spark: SparkSession, feeds_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
-    n = _distinct(read_feeds(spark, feeds_dir)["customers"], "customer_id")
+    n = max(LEAST["customers"], _distinct(read_feeds(spark, feeds_dir)["customers"], "customer_id"))
     return synth.gen_customers(spark, n, seed)
 
 
 def gen_sellers(spark: SparkSession, feeds_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
-    n = _distinct(read_feeds(spark, feeds_dir)["sellers"], "seller_id")
+    n = max(LEAST["sellers"], _distinct(read_feeds(spark, feeds_dir)["sellers"], "seller_id"))
     return synth.gen_sellers(spark, n, seed)
 
 
 def gen_products(spark: SparkSession, feeds_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
-    n = _distinct(read_feeds(spark, feeds_dir)["products"], "product_id")
+    n = max(LEAST["products"], _distinct(read_feeds(spark, feeds_dir)["products"], "product_id"))
     return synth.gen_products(spark, n, seed)
 
 
@@ -44,7 +49,7 @@ def gen_translations(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def gen_orders(spark: SparkSession, feeds_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     customers = read_feeds(spark, feeds_dir)["customers"]
-    n = ORDERS_PER_CUSTOMER * _distinct(customers, "customer_id")
+    n = max(LEAST["orders"], ORDERS_PER_CUSTOMER * _distinct(customers, "customer_id"))
     return synth.gen_orders(spark, customers, n, seed)
 
 

@@ -48,6 +48,11 @@ def read_feeds(spark: SparkSession, root: str) -> Feeds:
     return Feeds(spark, root)
 
 
+def read_changes(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The dated address records of ``customer`` or ``seller``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{entity}_changes.parquet")
+
+
 def feeds_from_frames(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Give caller-built DataFrames (tests, streams, staged CSV) the feed shape."""
     out = {}

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import history
 from bazaar.plans import analyses
+from bazaar.schemas import FEED_SCHEMAS
+
+CUSTOMERS = FEED_SCHEMAS["customers"]
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 6, 1)
@@ -49,3 +52,22 @@ def test_history_from_feeds_has_one_current_version_per_key(spark, odd_dir):
         F.count_if("is_current").alias("current"), F.count(F.lit(1)).alias("versions"))
     assert per_key.where(F.col("current") != 1).count() == 0
     assert per_key.where(F.col("versions") > 1).count() > 0
+
+
+def test_orders_take_the_address_of_their_time(spark):
+    """Made-up account that moved once, after its first order; another has no dated record."""
+    customers = spark.createDataFrame([("a", "p", "2", "Varna", "V"), ("b", "q", "3", "Ruse", None)], CUSTOMERS)
+    changes = spark.createDataFrame([("a", "1", "Sofia", "S", "2023-01-10 00:00:00"), ("a", "2", "Varna", "V", "2023-06-01 12:00:00")],
+                                    "customer_id string, customer_zip_code_prefix string, customer_city string, "
+                                    "customer_state string, changed_at string")
+    sellers = customers.limit(0).selectExpr("customer_id AS seller_id", "customer_zip_code_prefix AS seller_zip_code_prefix",
+                                            "customer_city AS seller_city", "customer_state AS seller_state")
+    no_changes = sellers.withColumn("changed_at", F.lit(""))
+    times = {"before": ("a", "2023-01-01"), "between": ("a", "2023-06-01 11:59:59"), "after": ("a", "2023-06-01 12:00:00"),
+             "undated": ("b", "2023-05-05")}
+    headers = spark.createDataFrame([(o, c, "delivered", t, t, None, None, t) for o, (c, t) in times.items()],
+                                    FEED_SCHEMAS["order_headers"])
+    versions = history.customer_seller_history(customers, sellers, changes, no_changes)
+    got = history.orders_with_customer_history(headers, customers, versions).collect()
+    assert {r["order_id"]: r["city_at_time"] for r in got} == {
+        "before": "Sofia", "between": "Sofia", "after": "Varna", "undated": "Ruse"} and len(got) == 4

@@ -45,6 +45,8 @@ def test_stage_rejects_malformed_lines(spark, tmp_path):
     staged = csv_io.stage_feed(csv_io.read_feed_text(spark, str(path), "order_payments"),
                                "order_payments")
     rows = {r["order_id"]: r["_reject"] for r in staged.collect()}
+    raw = {r["order_id"]: r["_raw"] for r in staged.collect()}
+    assert raw["o2"] == 'o2,1,boleto,1,"1,5"' and raw["o3"] == "o3,1,voucher"
     assert rows["o1"] is None
     assert rows["o2"] == "bad payment_value"
     assert rows["o3"] == "malformed line"
@@ -180,3 +182,13 @@ def test_generators_repeat_and_ignore_partitioning(spark):
     off = pays.join(totals, "order_id").join(k, "order_id").where(
         F.abs(F.col("payment_value") - F.col("t") / F.col("k")) > 5.01)
     assert off.count() == 0
+
+
+def test_small_feeds_still_give_the_least_sizes(spark, small_dir):
+    from bazaar.plans import synthetic
+
+    given = read_feeds(spark, small_dir)["customers"].select("customer_id").distinct().count()
+    assert synthetic.gen_customers(spark, small_dir).count() == max(200, given)
+    assert synthetic.gen_sellers(spark, small_dir).count() == 50
+    assert synthetic.gen_products(spark, small_dir).count() == 100
+    assert synthetic.gen_orders(spark, small_dir).count() == max(1000, 5 * given)
