@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import (approx, baskets, customers, dimensions, facts, history, identity, models,
+from bazaar.operators import (approx, baskets, customers, deliveries, dimensions, facts, history, identity, models,
                               quality, recommendations, repurchase, revenue, review_terms, sales)
 from bazaar.sources.feeds import read_changes, read_feeds
 
@@ -371,3 +371,9 @@ def category_basket_rules(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def recommend_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = read_feeds(spark, feeds_dir)
     return recommendations.recommend_products(f["order_items"], f["order_headers"], f["customers"], f["products"])
+
+
+def delivery_time_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = read_feeds(spark, feeds_dir)
+    return deliveries.delivery_time_model(f["order_headers"], f["customers"], f["order_items"], f["order_payments"],
+                                          f["products"], f["sellers"])

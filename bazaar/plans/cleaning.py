@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators.cities import city_spellings, with_standard_city
+from bazaar.operators.repairs import repair_report, repaired_feeds
 from bazaar.plans.warehouse import run_folder
-from bazaar.sources.feeds import read_feeds
+from bazaar.sources.feeds import read_changes, read_feeds
 
 
 def clean_city_tables(spark: SparkSession, customers: DataFrame, sellers: DataFrame, folder: str) -> DataFrame:
@@ -21,3 +22,16 @@ def clean_city_tables(spark: SparkSession, customers: DataFrame, sellers: DataFr
 def clean_city_names(spark: SparkSession, feeds_dir: str) -> DataFrame:
     feeds = read_feeds(spark, feeds_dir)
     return clean_city_tables(spark, feeds["customers"], feeds["sellers"], run_folder(spark, "clean_cities"))
+
+
+def repair_feeds_to(spark: SparkSession, feeds_dir: str, folder: str) -> DataFrame:
+    """Write the six repaired feeds as ``<folder>/<feed>.parquet``; returns every corrected value."""
+    repaired = repaired_feeds(read_feeds(spark, feeds_dir), read_changes(spark, feeds_dir, "customer"),
+                              read_changes(spark, feeds_dir, "seller"))
+    for name, feed in repaired.items():
+        feed.drop("repairs").write.parquet(f"{folder}/{name}.parquet")
+    return repair_report(repaired)
+
+
+def repair_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return repair_feeds_to(spark, feeds_dir, run_folder(spark, "repaired_feeds"))
