@@ -28,6 +28,13 @@ BOILERPLATE = re.compile(
     rb"|alle rechte vorbehalten|tous droits r\xc3\xa9serv\xc3\xa9s|todos los derechos reservados", re.IGNORECASE)
 
 
+#: As many lines in a row, each short and none ending like a sentence or a part of one, are a menu or a list of tags.
+MENU_LINES = 4
+MENU_WORDS = 5
+MENU_BYTES = 60
+CLOSING = tuple(mark.encode() for mark in ".,;:!?…。，、；：！？．؟،؛।\"'”’»)]")
+
+
 def line_fails(line: bytes, seen: set[bytes]) -> bool:
     """Whether one line with a word is repeated, navigation, boilerplate or noise.
 
@@ -53,16 +60,43 @@ def line_fails(line: bytes, seen: set[bytes]) -> bool:
     return len(line) == len(line.translate(None, b".,;:!?")) and not re.search("[。．！？؟।…]".encode(), line)
 
 
+def menu_lines(lines: list[bytes]) -> set[int]:
+    """Places of the lines that stand among ``MENU_LINES`` or more short ones without end punctuation.
+
+    Lines without a word between them don't count.  The last short line before a sentence is its
+    heading, and stays, if an empty line parts it from those above.
+    """
+    menus, run = set(), []
+    parted = False
+    for place, line in enumerate([*lines, None]):
+        short = line is not None and line.strip(WHITE_SPACE)
+        if short == b"":
+            parted = True
+            continue
+        if short and len(short) <= MENU_BYTES and len(short.split()) <= MENU_WORDS and not short.endswith(CLOSING):
+            run.append((place, parted))
+        else:
+            if line is not None and run and run[-1][1]:
+                run.pop()
+            if len(run) >= MENU_LINES:
+                menus.update(where for where, _ in run)
+            run = []
+        parted = False
+    return menus
+
+
 def clean_lines(text: bytes) -> tuple[bytes, int, int]:
     """The text without failed lines, the words it lost, and its number of repeated lines."""
     kept, seen = [], set()
     lost = repeated = 0
-    for line in text.split(b"\n"):
+    lines = text.split(b"\n")
+    menus = menu_lines(lines) if len(lines) >= MENU_LINES else ()
+    for place, line in enumerate(lines):
         if not line.strip(WHITE_SPACE):
             kept.append(line)
             continue
         repeated += line in seen
-        if line_fails(line, seen):
+        if place in menus or line_fails(line, seen):
             lost += len(line.split())
         else:
             kept.append(line)
@@ -97,7 +131,8 @@ def quality_rules(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), with_te
     Adds to the ``carry`` columns of each row: ``n_words`` (between ASCII white space),
     ``word_chars`` (code points in them), ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` (under 50 words, or over half of them in repeated three-word windows),
-    ``lost_words`` (in failed lines), ``kept``, and, unless ``with_text`` is false, ``cleaned``,
+    ``lost_words`` (in failed lines and in menus of short lines without end punctuation, which
+    unpunctuated verse resembles), ``kept``, and, unless ``with_text`` is false, ``cleaned``,
     the text without failed lines.  A null or empty text has no words, so it fails.
     """
     fields = [f for f in docs.select(*carry).schema.fields]

@@ -108,6 +108,29 @@ def test_quality_removes_failed_lines_and_keeps_clean_text():
         assert cleaned == prose.rstrip(b"\n") and lost == len(line.split())
 
 
+def test_quality_removes_menus_but_keeps_headings():
+    prose = b"Our town\n\nThe market opens at eight, and closes at noon.\n"
+    menu = b"Home\nAbout us\n\nContact\nPrivacy\n"
+    assert quality.clean_lines(menu + b"\n" + prose) == (b"\n\n" + prose, 5, 0)
+    assert quality.clean_lines(prose + menu) == (prose + b"\n", 5, 0)
+    for kept in (prose, b"Home\nAbout us\nContact\n\n" + prose, b"one,\ntwo,\nthree,\nfour.\n", "一。\n二。\n三。\n四。".encode()):
+        assert quality.clean_lines(kept) == (kept, 0, 0)
+
+
+def test_quality_columns_equal_plain_counts(spark):
+    prose = "Every word here is new and stands in a line that ends well, number {}."
+    texts = ["\n".join(prose.format(i) for i in range(n)) for n in (1, 12)]
+    texts += [texts[1] + "\n" + "\n".join(["a # b $ c * d"] * 3), texts[1] + "\nHome | News | Sport" * 40, "", None]
+    rows = quality.quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        text = texts[row["doc_id"]] or ""
+        lines = [line for line in text.split("\n") if line.split()]
+        assert row["n_symbols"] == sum(c in "#*$%&|<>" for c in text)
+        assert row["n_dup_lines"] == len(lines) - len(set(lines))
+        assert row["lost_words"] == row["n_words"] - len(row["cleaned"].split())
+        assert row["kept"] == (not row["base_failed"] and row["lost_words"] <= quality.MAX_LOST * row["n_words"])
+
+
 def test_mix_hits_targets_and_agrees_between_runs(spark, docs, rows, empty):
     first = mixing.mix_sources(spark, docs).collect()
     assert len(first) == len(rows)
