@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.timestamps import parse_feed_timestamp
 from bazaar.operators.models import MODEL_SEED, _assembled
-from bazaar.operators.orders import item_lines, known_accounts, payment_lines
+from bazaar.operators.orders import item_lines, payment_lines, valid_deliveries
 from bazaar.session import checkpoint_dir
 
 LEARN_BEFORE = "2024-07-01 00:00:00"
@@ -33,12 +33,7 @@ def _days(start: str, end: str) -> Column:
 
 def delivered_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Valid orders that arrived: their times, and the days to approval, delivery and the promised date."""
-    times = order_headers.where(F.col("order_status") == "delivered").select(
-        "order_id", "customer_id", parse_feed_timestamp("order_purchase_timestamp").alias("purchase_ts"),
-        parse_feed_timestamp("order_approved_at").alias("approved_ts"),
-        parse_feed_timestamp("order_estimated_delivery_date").alias("estimate_ts"),
-        parse_feed_timestamp("order_delivered_customer_date").alias("delivered_ts"))
-    return times.dropna().distinct().join(known_accounts(customers), "customer_id", "left_semi").select(
+    return valid_deliveries(order_headers, customers).select(
         "order_id", "customer_id", "purchase_ts", "delivered_ts",
         F.dayofweek("approved_ts").cast("double").alias("weekday"),
         _days("purchase_ts", "delivered_ts").alias("actual_days"),

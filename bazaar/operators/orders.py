@@ -64,6 +64,20 @@ def _purchases(order_headers: DataFrame, *columns: str) -> DataFrame:
     return _dated(times).select(*columns, "customer_id", "purchase_ts").distinct()
 
 
+def valid_deliveries(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Ids and times of the valid orders that arrived: status ``delivered`` and a valid delivery time.
+
+    Only their rows and these columns are deduplicated, as rows of one order are copies.
+    """
+    times = order_headers.where(F.col("order_status") == "delivered").select(
+        "order_id", "customer_id", parse_feed_timestamp("order_purchase_timestamp").alias("purchase_ts"),
+        parse_feed_timestamp("order_approved_at").alias("approved_ts"),
+        parse_feed_timestamp("order_delivered_customer_date").alias("delivered_ts"),
+        parse_feed_timestamp("order_estimated_delivery_date").alias("estimate_ts"))
+    return _dated(times).where(F.col("delivered_ts").isNotNull()).distinct() \
+        .join(known_accounts(customers), "customer_id", "left_semi")
+
+
 def known_accounts(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id").where(F.col("customer_id").isNotNull())
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.timestamps import month_start
 from bazaar.operators.orders import (
-    VALID_ORDERS_SQL, counted_payments, distinct_reviews, valid_orders, valid_purchases)
+    VALID_ORDERS_SQL, counted_payments, distinct_reviews, valid_deliveries, valid_purchases)
 
 
 def _month_cols(ts: str = "purchase_ts") -> dict:
@@ -160,7 +160,7 @@ FROM mix ORDER BY 1, 2, 3
 
 def order_status_funnel(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per purchase month and status."""
-    return valid_orders(order_headers, customers).withColumns(_month_cols()) \
+    return valid_purchases(order_headers, customers, "order_status").withColumns(_month_cols()) \
         .groupBy("year", "month", "order_status") \
         .agg(F.count_distinct("order_id").alias("orders")) \
         .orderBy("year", "month", "order_status")
@@ -176,8 +176,7 @@ FROM valid_orders GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 
 def delivery_performance_by_month(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders per purchase month: how many were late and mean delivery days."""
-    delivered = valid_orders(order_headers, customers).where(
-        (F.col("order_status") == "delivered") & F.col("delivered_ts").isNotNull())
+    delivered = valid_deliveries(order_headers, customers)
     seconds = F.timestamp_diff("SECOND", F.col("purchase_ts"), F.col("delivered_ts"))
     return delivered.withColumns(_month_cols()).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
@@ -260,8 +259,7 @@ def late_delivery_review_impact(order_headers: DataFrame, customers: DataFrame,
     per order before the join, so an order with many reviews is one row by
     then.  ``score_gap`` is the on-time mean minus the late mean.
     """
-    delivered = valid_orders(order_headers, customers).where(
-        (F.col("order_status") == "delivered") & F.col("delivered_ts").isNotNull()).select(
+    delivered = valid_deliveries(order_headers, customers).select(
         "order_id", F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month"),
         (F.col("delivered_ts") > F.col("estimate_ts")).alias("_late"))
     scores = distinct_reviews(order_reviews).where(F.col("review_score").isNotNull()) \

@@ -18,7 +18,7 @@ from bazaar.functions.ranking import rank_by, top_k_per_group
 from bazaar.functions.timestamps import duckdb_timestamp, parse_feed_timestamp
 from bazaar.operators.orders import (
     PERSON_ORDERS_SQL, VALID_ORDERS_SQL, distinct_reviews, item_lines, payment_lines, person_purchases,
-    valid_orders, valid_purchases)
+    valid_deliveries, valid_purchases)
 
 
 def _translated_products(products: DataFrame, category_translation: DataFrame) -> DataFrame:
@@ -357,8 +357,7 @@ GROUP BY 1, 2
 def seller_scorecard(order_items: DataFrame, order_headers: DataFrame, customers: DataFrame,
                      order_reviews: DataFrame) -> DataFrame:
     """Per seller: orders served, sales, mean review score and on-time delivery share."""
-    valid = valid_orders(order_headers, customers)
-    order_ids = valid.select("order_id").distinct()
+    order_ids = valid_purchases(order_headers, customers).select("order_id").distinct()
     lines = item_lines(order_items, "seller_id", "price").join(order_ids, "order_id", "left_semi")
     seller_orders = lines.select("seller_id", "order_id").distinct()
     sales = lines.groupBy("seller_id").agg(F.sum("price").alias("sales"))
@@ -368,8 +367,7 @@ def seller_scorecard(order_items: DataFrame, order_headers: DataFrame, customers
     # reviews are never gathered row by row.
     review_sums = reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("_score_sum"), F.count(F.lit(1)).alias("_score_n"))
-    delivered = valid.where((F.col("order_status") == "delivered")
-                            & F.col("delivered_ts").isNotNull()) \
+    delivered = valid_deliveries(order_headers, customers) \
         .groupBy("order_id").agg(F.min(F.col("delivered_ts") <= F.col("estimate_ts"))
                                  .alias("_on_time"))
     per_order = seller_orders.join(review_sums, "order_id", "left") \
@@ -510,8 +508,7 @@ def delivery_delay_by_seller_state(order_items: DataFrame, sellers: DataFrame,
     sums before the account lookup, so one account with a large share of orders
     is combined map-side instead of being carried row by row through a join.
     """
-    delivered = valid_orders(order_headers, customers).where(
-        (F.col("order_status") == "delivered") & F.col("delivered_ts").isNotNull()).select(
+    delivered = valid_deliveries(order_headers, customers).select(
         "order_id", "customer_id",
         (F.col("delivered_ts") > F.col("estimate_ts")).alias("_late"),
         F.timestamp_diff("SECOND", F.col("estimate_ts"), F.col("delivered_ts")).alias("_delay"),
