@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.keyed_rows import distinct_rows, missing_parents, split_repeats
 from bazaar.functions.keys import assign_dense_keys
-from bazaar.operators.orders import VALID_ORDERS_SQL, valid_orders
+from bazaar.operators.orders import VALID_ORDERS_SQL, dated, with_times
 from bazaar.plans.warehouse import WAREHOUSE_DB, publish_folder, published_folder, run_folder
+from bazaar.schemas import NATURAL_KEYS
 from bazaar.session import unique_suffix
 from bazaar.sources.feeds import read_feeds
 
@@ -63,46 +65,71 @@ def with_keys(rows: DataFrame, keys: DataFrame, columns: Mapping[str, str]) -> D
     return rows
 
 
-def load_year(spark: SparkSession, loaded: LoadedYears, year: int, batch: Mapping[str, DataFrame]) -> None:
-    """Store a year's ``orders``, ``items``, ``payments`` and ``reviews``, unless that year is stored already.
+def load_year(spark: SparkSession, loaded: LoadedYears, year: int, staged: Mapping[str, DataFrame]) -> None:
+    """Store a year's staged ``orders``, ``items``, ``payments`` and ``reviews``, unless that year is stored already.
 
-    The batch is staged first, gets its keys, and is written to a folder of its
-    own; the files of earlier loads stay as they are.  The load counts from one
-    catalog change on, so a stopped one is simply done again.
+    The batch gets its keys and is written to a folder of its own; the files
+    of earlier loads stay as they are.  The load counts from one catalog change
+    on, so a stopped one is simply done again.
     """
     if year in loaded.folders:
         return
     folder = run_folder(spark, loaded.name)
-    staging = run_folder(spark, f"{loaded.name}_staging")
-    for name, rows in batch.items():
-        rows.write.parquet(f"{staging}/{name}")
-    staged = {name: spark.read.schema(rows.schema).parquet(f"{staging}/{name}") for name, rows in batch.items()}
     known = loaded.read("keys", KEYS)
     new_keys(staged, known, year).write.parquet(f"{folder}/keys")
     keys = known.unionByName(spark.read.schema(KEYS).parquet(f"{folder}/keys"))
     for name, rows in staged.items():
-        with_keys(rows, keys, REFERENCES.get(name, {})).write.parquet(f"{folder}/{name}")
+        with_keys(rows, keys, REFERENCES.get(name, {})).write.option("compression", "zstd").parquet(f"{folder}/{name}")
     loaded.add(year, folder)
-    # The staged copy was written above, by this run alone.
-    path = spark._jvm.org.apache.hadoop.fs.Path(staging)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def orders_with_children(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The valid orders and the distinct child rows of each, with the purchase year in ``_year``.
+
+    Lines of unknown products or sellers are left out.
+    """
+    headers, lines = feeds["order_headers"], feeds["order_items"]
+    strangers = missing_parents(headers, "customer_id", feeds["customers"], "customer_id")
+
+    def valid(rows: DataFrame) -> DataFrame:
+        known = rows.where(F.col("customer_id").isNotNull()).join(strangers, "customer_id", "left_anti")
+        return dated(with_times(known)).select(*headers.columns, F.year("purchase_ts").alias("_year"))
+
+    single, repeated = map(valid, split_repeats(headers, ["order_id"]))
+    years = single.select("order_id", "_year").unionByName(repeated.select("order_id", "_year").distinct())
+    items = distinct_rows(lines, NATURAL_KEYS["order_items"])
+    for column, feed in (("product_id", "products"), ("seller_id", "sellers")):
+        unknown = missing_parents(lines, column, feeds[feed], column)
+        items = items.where(F.col(column).isNotNull()).join(unknown, column, "left_anti")
+    children = {"items": items} | {name: distinct_rows(feeds[feed], NATURAL_KEYS[feed])
+                                   for name, feed in (("payments", "order_payments"), ("reviews", "order_reviews"))}
+    return {"orders": single.unionByName(repeated)} | {
+        name: rows.join(years, "order_id") for name, rows in children.items()}
 
 
 def load_orders_by_year(spark: SparkSession, feeds: Mapping[str, DataFrame], db: str, name: str) -> LoadedYears:
     """Load the valid orders of each purchase year in turn, with the distinct child rows of their orders.
 
-    Lines of unknown products or sellers are left out.
+    All years that aren't stored yet are staged in one pass over the feeds;
+    each year's part is removed after its load.
     """
-    orders = valid_orders(feeds["order_headers"], feeds["customers"]).select(
-        *feeds["order_headers"].columns, F.year("purchase_ts").alias("_year"))
-    items = feeds["order_items"].distinct().join(feeds["products"], "product_id", "left_semi").join(
-        feeds["sellers"], "seller_id", "left_semi")
     loaded = LoadedYears(spark, db, name)
-    for year in sorted(r[0] for r in orders.select("_year").distinct().collect()):
-        current = orders.where(F.col("_year") == year).drop("_year")
-        children = {"items": items, "payments": feeds["order_payments"].distinct(), "reviews": feeds["order_reviews"].distinct()}
-        load_year(spark, loaded, year, {"orders": current} | {
-            child: rows.join(current.select("order_id"), "order_id", "left_semi") for child, rows in children.items()})
+    staging = run_folder(spark, f"{name}_staging")
+    staged = {}
+    for table, rows in orders_with_children(feeds).items():
+        rows.where(~F.col("_year").isin(list(loaded.folders))).write.option("compression", "zstd") \
+            .partitionBy("_year").parquet(f"{staging}/{table}")
+        staged[table] = rows.schema
+    years = spark.read.schema(staged["orders"]).parquet(f"{staging}/orders").select("_year").distinct().collect()
+    files = spark._jvm.org.apache.hadoop.fs
+    for year in sorted(r[0] for r in years):
+        load_year(spark, loaded, year, {
+            table: spark.read.schema(schema).parquet(f"{staging}/{table}").where(F.col("_year") == year).drop("_year")
+            for table, schema in staged.items()})
+        for table in staged:
+            # Written above, by this run alone.
+            path = files.Path(f"{staging}/{table}/_year={year}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     return loaded
 
 
