@@ -30,8 +30,11 @@ def dashboard_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
         tables["dim_category"].select("category_key", "category_name_en"), "category_key", "left")
     scores = tables["fact_reviews"].join(tables["dim_review_score"], "review_score_key").groupBy("order_id").agg(
         F.avg("review_score").alias("review_score"))
-    return tables["fact_order_items"].join(orders, "order_id", "left").join(scores, "order_id", "left") \
-        .join(products, "product_key", "left").join(sellers, "seller_key", "left").select(
+    # Orders come last, as their columns are the widest to shuffle.
+    return tables["fact_order_items"].drop("shipping_date_key") \
+        .join(products, "product_key", "left").drop("product_key", "category_key") \
+        .join(sellers, "seller_key", "left").drop("seller_key") \
+        .join(orders, "order_id", "left").join(scores, "order_id", "left").select(
         "order_id", "order_item_id", "order_status", "order_date", "delivered_date", "estimated_date",
         "customer_unique_id", "customer_state", "seller_id", "seller_state", "product_id", "category_name_en",
         "price", "freight_value", "review_score",

@@ -18,7 +18,7 @@ def write_dashboard_table(spark: SparkSession, lines: DataFrame, db: str = WAREH
     """
     folder = run_folder(spark, "dashboard")
     lines.hint("rebalance", "order_year", "order_month").write.partitionBy("order_year", "order_month") \
-        .parquet(f"{folder}/lines")
+        .option("compression", "zstd").parquet(f"{folder}/lines")
     publish_folder(spark, db, DASHBOARD, folder)
 
 
