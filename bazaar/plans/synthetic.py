@@ -74,15 +74,19 @@ def generate_feeds(spark: SparkSession, feeds_dir: str, seed: int = synth.DEFAUL
     """
     f = read_feeds(spark, feeds_dir)
     n_customers = _distinct(f["customers"], "customer_id")
+    folder = run_folder(spark, "synthetic")
+
+    def written(name: str, feed: DataFrame) -> DataFrame:
+        feed.write.mode("errorifexists").option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(feed.schema).parquet(f"{folder}/{name}")
+
     feeds = synth.generate_feeds(
         spark, n_customers=n_customers, n_sellers=_distinct(f["sellers"], "seller_id"),
         n_products=max(3, _distinct(f["products"], "product_id")),
-        n_orders=ORDERS_PER_CUSTOMER * n_customers, seed=seed)
-    folder = run_folder(spark, "synthetic")
+        n_orders=ORDERS_PER_CUSTOMER * n_customers, seed=seed, keep=written)
     counts = None
     for name in FEEDS:
-        feeds[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
-        part = spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows")) \
+        part = feeds[name].agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(name).alias("feed"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
