@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from bazaar.functions.keyed_rows import distinct_rows, missing_parents, split_repeats
+from bazaar.operators import models, synth
+from bazaar.operators.warehouse import quarantine_feeds
 from bazaar.plans.yearly_loads import orders_with_children
 from bazaar.sources.feeds import read_feeds
 from helpers import normalized
@@ -32,3 +34,23 @@ def test_orders_are_staged_by_year_without_a_shuffle_of_their_own(spark, small_d
     orders = orders_with_children(read_feeds(spark, small_dir))["orders"]
     # Only the few rows of repeated orders are brought together.
     assert shuffles(orders) == 1
+
+
+def test_clean_rows_are_read_from_the_feeds(spark, small_dir):
+    feeds = read_feeds(spark, small_dir)
+    clean, _ = quarantine_feeds(feeds)
+    # A copy of the rows would have no such file behind it.
+    assert all(set(feeds[name].inputFiles()) <= set(rows.inputFiles()) for name, rows in clean.items())
+
+
+def test_feeds_made_from_others_read_their_stored_copy(spark):
+    feeds = synth.generate_feeds(spark, 20, 5, 10, 50, keep=lambda name, feed: feed.localCheckpoint())
+    plain = synth.generate_feeds(spark, 20, 5, 10, 50)
+    assert all(normalized(feeds[name].collect()) == normalized(plain[name].collect()) for name in plain)
+    assert all("Range" not in feeds[name]._jdf.queryExecution().executedPlan().toString() for name in feeds)
+
+
+def test_segments_are_built_from_stored_figures(spark, small_dir):
+    feeds = read_feeds(spark, small_dir)
+    segments = models.customer_segments(feeds["order_payments"], feeds["order_headers"], feeds["customers"])
+    assert "parquet" not in segments._jdf.queryExecution().executedPlan().toString()
