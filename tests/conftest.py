@@ -14,9 +14,6 @@ import pytest
 
 from bazaar.session import build_session
 
-FEEDS = ("customers", "sellers", "products", "category_translation", "order_headers",
-         "order_items", "order_payments", "order_reviews", "customer_changes", "seller_changes")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -46,11 +43,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duckdb_rows(folder: str, sql: str) -> list[tuple]:
-    import duckdb
-    con = duckdb.connect()
-    for f in FEEDS:
-        con.execute(f"CREATE VIEW {f} AS SELECT * FROM read_parquet('{folder}/{f}.parquet')")
-    return con.execute(sql).fetchall()

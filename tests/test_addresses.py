@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.addresses import REVENUE_BY_STATE_RESTATED_SQL, address_versions, dated_addresses
 from bazaar.plans.address_history import fold_address_changes, revenue_by_state_restated
-from conftest import duckdb_rows
-from helpers import normalized
+from helpers import duckdb_rows, normalized
 
 
 def _records(spark, rows):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duckdb_rows
+from helpers import duckdb_rows
 from bazaar.operators.orders import VALID_ORDERS_SQL
 from bazaar.plans import analyses
 

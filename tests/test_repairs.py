@@ -8,8 +8,7 @@ from bazaar.operators import repairs
 from bazaar.plans import cleaning
 from bazaar.schemas import FEED_SCHEMAS
 from bazaar.sources.feeds import feeds_from_frames, read_changes, read_feeds
-from conftest import duckdb_rows
-from helpers import normalized
+from helpers import duckdb_rows, normalized
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])

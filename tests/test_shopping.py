@@ -12,8 +12,7 @@ from bazaar.operators.dashboard import dashboard_lines
 from bazaar.plans import cleaning, dashboard
 from bazaar.plans.warehouse import published_warehouse, run_folder
 from bazaar.sources.feeds import read_feeds
-from conftest import duckdb_rows
-from helpers import normalized
+from helpers import duckdb_rows, normalized
 
 
 def test_city_takes_its_most_frequent_spelling(spark):

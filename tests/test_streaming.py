@@ -8,8 +8,7 @@ import shutil
 
 from bazaar.sources.feeds import read_feeds
 from bazaar.streaming import orders as streams
-from conftest import duckdb_rows
-from helpers import normalized
+from helpers import duckdb_rows, normalized
 
 
 def _copy_parts(staged, target, start, stop):

@@ -7,8 +7,7 @@ import pytest
 from bazaar.plans import yearly_loads
 from bazaar.session import unique_suffix
 from bazaar.sources.feeds import read_feeds
-from conftest import duckdb_rows
-from helpers import normalized
+from helpers import duckdb_rows, normalized
 
 
 def test_keys_last_and_a_stopped_load_is_done_again(spark, odd_dir, monkeypatch):
