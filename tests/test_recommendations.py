@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from bazaar.functions.keyed_rows import numbered
 from bazaar.operators import recommendations
 from bazaar.operators.orders import item_lines, person_purchases
 from bazaar.sources.feeds import read_feeds
@@ -44,6 +45,8 @@ def test_lists_are_full_ranked_and_new_to_the_person(spark, odd_dir):
     feeds = read_feeds(spark, odd_dir)
     got = recommendations.recommend_products(
         feeds["order_items"], feeds["order_headers"], feeds["customers"], feeds["products"])
+    # Purchases are prepared once and stored, not again in each step that uses them.
+    assert not [file for file in got.inputFiles() if "/order_headers" in file or "/order_items" in file]
     rows = got.collect()
     bought = {tuple(row) for row in person_purchases(feeds["order_headers"], feeds["customers"]).join(
         item_lines(feeds["order_items"], "product_id"), "order_id").select("customer_unique_id", "product_id").collect()}
@@ -56,3 +59,9 @@ def test_lists_are_full_ranked_and_new_to_the_person(spark, odd_dir):
     assert all(len(each) == 5 == len({product for _, product in each}) and each == sorted(each) for each in lists.values())
     none = feeds["order_items"].limit(0)
     assert recommendations.recommend_products(none, feeds["order_headers"], feeds["customers"], feeds["products"]).count() == 0
+
+
+def test_numbers_stand_for_keys_in_their_order(spark):
+    rows = numbered(spark.range(1000).select(F.sha2(F.col("id").cast("string"), 256).alias("key")).repartition(7), "number", "key")
+    got = [row["key"] for row in sorted(rows.collect(), key=lambda row: row["number"])]
+    assert got == sorted(got) and rows.select("number").distinct().count() == 1000
