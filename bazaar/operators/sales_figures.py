@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.operators.orders import item_lines, payment_lines, valid_purchases
+from bazaar.operators.orders import item_lines, known_accounts, purchase_rows
 from bazaar.operators.sales import _translated_products
 
 REVENUE, SALES, MONTH = "monthly_revenue", "category_sales", "account_month"
@@ -17,20 +17,27 @@ CONTRIBUTION = "order_id string, figure string, label string, account string, am
 
 def order_contributions(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Contributions of the orders in ``feeds`` by the rules of the full revenue, category and retention analyses."""
-    def rows(frame: DataFrame, figure: str, label: str, account: str = "null", amount: str = "null", count: str = "1") -> DataFrame:
-        return frame.selectExpr("order_id", f"'{figure}' AS figure", f"{label} AS label", f"CAST({account} AS string) AS account",
-                                f"CAST({amount} AS decimal(28,2)) AS amount", f"CAST({count} AS long) AS rows")
-
-    orders = valid_purchases(feeds["order_headers"], feeds["customers"]).select(
-        "order_id", "customer_id", F.date_format("purchase_ts", "yyyy-MM").alias("month"))
-    paid = payment_lines(feeds["order_payments"]).groupBy("order_id").agg(
+    def entry(figure: str, label: str, account: str = "null", amount: str = "null", count: str = "1") -> str:
+        return (f"named_struct('figure', '{figure}', 'label', {label}, 'account', CAST({account} AS string), "
+                f"'amount', CAST({amount} AS decimal(28,2)), 'rows', CAST({count} AS long))")
+
+    # Copies of a row have its order_id, so one shuffle by it serves to drop them, to sum up and to join.
+    orders = purchase_rows(feeds["order_headers"], "order_id").join(known_accounts(feeds["customers"]), "customer_id", "left_semi") \
+        .repartition("order_id").distinct().withColumn("month", F.date_format("purchase_ts", "yyyy-MM"))
+    payments = feeds["order_payments"].groupBy("order_id").agg(
+        F.collect_set(F.struct("payment_sequential", "payment_value")).alias("lines"))
+    paid = payments.select("order_id", F.explode("lines.payment_value").alias("payment_value")).groupBy("order_id").agg(
         F.sum("payment_value").alias("amount"), F.count("*").alias("n"))
-    sold = item_lines(feeds["order_items"], "product_id", "price").join(
-        _translated_products(feeds["products"], feeds["category_translation"]), "product_id").groupBy(
-        "order_id", "category_name").agg(F.sum("price").alias("amount"), F.count("*").alias("n"))
-    return rows(orders.join(paid, "order_id"), REVENUE, "month", amount="amount", count="n").unionByName(
-        rows(sold, SALES, "category_name", amount="amount", count="n")).unionByName(
-        rows(orders, MONTH, "month", account="customer_id"))
+    categories = _translated_products(feeds["products"], feeds["category_translation"]).groupBy("product_id", "category_name") \
+        .agg(F.count("*").alias("times"))
+    lines = feeds["order_items"].select("order_id", "order_item_id", "product_id", "price").join(categories, "product_id")
+    sold = item_lines(lines.drop("product_id").repartition("order_id"), "category_name", "price", "times").groupBy(
+        "order_id", "category_name").agg(F.sum(F.col("price") * F.col("times")).alias("amount"), F.sum("times").alias("n"))
+    # An order without payments has no revenue row.
+    bought = orders.join(paid, "order_id", "left").selectExpr("order_id", "inline(filter(array(" + ", ".join((
+        entry(REVENUE, "month", amount="amount", count="n"), entry(MONTH, "month", account="customer_id"))) + "), e -> e.rows > 0))")
+    return bought.unionByName(sold.selectExpr(
+        "order_id", f"inline(array({entry(SALES, 'category_name', amount='amount', count='n')}))"))
 
 
 def summed(changes: DataFrame, *keys: str) -> DataFrame:

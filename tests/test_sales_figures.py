@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from bazaar.operators import customers, revenue, sales
-from bazaar.plans.sales_figures import fold_order_batch
+from bazaar.plans.buckets import BucketStore
+from bazaar.plans.sales_figures import fold_order_batch, merge_parts
+from bazaar.plans.warehouse import WAREHOUSE_DB
 from bazaar.session import unique_suffix
 from bazaar.sources.feeds import read_feeds
 
@@ -44,3 +46,24 @@ def test_any_split_gives_the_full_figures(spark, odd_dir):
     for _ in range(2):
         last = saved(fold_order_batch(spark, batch(part < 5), store))
         assert last == recomputed(feeds)
+
+
+def test_new_orders_leave_saved_ones_in_place(spark, small_dir):
+    feeds = dict(read_feeds(spark, small_dir))
+    name = f"test_figures_{unique_suffix().replace('-', '_')}"
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2))
+    first, second = (feeds | {feed: feeds[feed].where(half == n) for feed in ORDER_FEEDS} for n in range(2))
+
+    def saved_folders():
+        listed = BucketStore(spark, WAREHOUSE_DB, name).listed
+        return {path for (table, _), paths in listed.items() if table in ("contributions", "account_months") for path in paths}
+
+    fold_order_batch(spark, first, name, buckets=2)
+    before = saved_folders()
+    assert saved(fold_order_batch(spark, second, name)) == recomputed(feeds)
+    assert before and before < saved_folders()
+    # Parts that many batches leave are summed up, and the figures stay.
+    with_parts = BucketStore(spark, WAREHOUSE_DB, name)
+    merge_parts(with_parts, parts=2)
+    assert all(len(paths) == 1 for paths in with_parts.listed.values())
+    assert saved(fold_order_batch(spark, second, name)) == recomputed(feeds)
